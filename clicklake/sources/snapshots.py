@@ -71,8 +71,15 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Rows at a version (latest by default), optionally only some partition values.
+
+        Only the data folders of the wanted partitions are listed and scanned.
+        """
         parts = self.manifest(version)
+        if partitions is not None:
+            wanted = set(partitions)
+            parts = {k: v for k, v in parts.items() if k in wanted}
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/{folder}" for _, folder in sorted(parts.items())]
@@ -125,6 +132,27 @@ class SnapshotTable:
         new_parts.update(written)
         return self._commit(base, new_parts, operation)
 
+    def upsert(self, updates: DataFrame, key: Iterable[str], operation: str = "upsert") -> int:
+        """Insert or replace rows by key (NULL keys compare equal), rewriting only touched partitions.
+
+        The touched partition values (a short list: the partitions present in ``updates``) are
+        collected to pick the folders to rewrite; the rows themselves stay on the executors.
+        """
+        key = list(key)
+        touched = sorted(
+            r[0] for r in updates.select(self.partition.alias("p")).distinct().collect() if r[0] is not None
+        )
+        if not touched:
+            return self.version() if self.version() is not None else self.replace_partitions(updates, [], operation)
+        current = self.read(partitions=touched)
+        cond = None
+        for k in key:
+            c = current[k].eqNullSafe(updates[k])
+            cond = c if cond is None else cond & c
+        kept = current.join(updates, cond, "left_anti")
+        merged = kept.unionByName(updates.select(*[f.name for f in self.schema.fields]))
+        return self.replace_partitions(merged, touched, operation)
+
     def overwrite(self, rows: DataFrame, operation: str = "overwrite") -> int:
         """Replace the whole table with ``rows`` atomically."""
         base = self.version()
