@@ -16,6 +16,10 @@ EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
 )
 
+# The complete form (date, T, seconds, explicit zone) that Spark's cast reads as is; most event
+# times have it, so they skip the rewrite below.
+COMPLETE_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -31,6 +35,11 @@ def parse_event_time(text: str | Column) -> Column:
     impossible calendar values (such as September 31) give NULL.
     """
     s = _col(text)
+    return F.when(s.rlike(COMPLETE_EVENT_TIME_PATTERN), s.try_cast("timestamp")).otherwise(_parse_other_forms(s))
+
+
+def _parse_other_forms(s: Column) -> Column:
+    """Rewrite a shorter accepted form into the complete one, then cast."""
     date = F.regexp_extract(s, EVENT_TIME_PATTERN, 1)
     hm = F.regexp_extract(s, EVENT_TIME_PATTERN, 2)
     secs = F.regexp_extract(s, EVENT_TIME_PATTERN, 3)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from clicklake import schemas
 from clicklake.functions import KNOWN_EVENT_TYPES, PURCHASE, has_ids, is_type, landing_date, utc_date
 from clicklake.schemas import LANDING_COLS
-from clicklake.sources.lake import day_parts, line_kind, parse_landed_lines
+from clicklake.sources.lake import day_parts, line_kind, parsed_ids
 
 RETENTION_MIN_PCT = 95.0
 
@@ -87,9 +87,22 @@ def retention_report(
 def landed_retention_report(
     lines: DataFrame, days: DataFrame | None = None, min_pct: float = RETENTION_MIN_PCT
 ) -> DataFrame:
-    """Retention of landed lines: lines per day against the silver rows parsed from them."""
-    parsed = parse_landed_lines(lines)
-    return retention_report(raw_line_counts(lines), silver_row_counts(parsed), days, min_pct)
+    """Retention of landed lines: lines per day against the silver rows parsed from them.
+
+    Only the two id fields are parsed, which is all the count needs.
+    """
+    per_day = lines.groupBy(*LANDING_COLS).agg(
+        F.count(F.lit(1)).alias("bronze_count"),
+        F.sum(F.size(F.filter(parsed_ids("line"), lambda e: e["event_id"].isNotNull() & e["user_id"].isNotNull())))
+        .cast("long")
+        .alias("silver_count"),
+    )
+    return retention_report(
+        per_day.select(*LANDING_COLS, "bronze_count"),
+        per_day.where(F.col("silver_count") > 0).select(*LANDING_COLS, "silver_count"),
+        days,
+        min_pct,
+    )
 
 
 def assert_retention(report: DataFrame) -> list:
@@ -177,17 +190,24 @@ def empty_input_check(raw: DataFrame, days: DataFrame | None = None) -> DataFram
 
 # ----- diagnostics of dirty data --------------------------------------------------------------
 def off_day_events(silver: DataFrame) -> DataFrame:
-    """Silver events whose UTC event date is not their landing day: late, early or without a time."""
-    land = landing_date()
-    date = utc_date("timestamp")
-    df = silver.select(*LANDING_COLS, date.alias("date"), land.alias("landing"))
-    df = df.where(F.col("date").isNull() | (F.col("date") != F.col("landing")))
+    """Silver events whose UTC event date is not their landing day: late, early or without a time.
+
+    Rows are counted per (landing day, date) first and the few groups are classified afterwards, so
+    the event time is parsed once per row.
+    """
+    per_date = (
+        silver.select(*LANDING_COLS, utc_date("timestamp").alias("date"))
+        .groupBy(*LANDING_COLS, "date")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .withColumn("landing", landing_date())
+    )
+    off = per_date.where(F.coalesce(F.col("date") != F.col("landing"), F.lit(True)))
     kind = (
         F.when(F.col("date").isNull(), F.lit("no_date"))
         .when(F.col("date") < F.col("landing"), F.lit("late"))
         .otherwise(F.lit("early"))
     )
-    return df.groupBy(*LANDING_COLS, "date", "landing").agg(F.count(F.lit(1)).alias("events")).select(
+    return off.select(
         *LANDING_COLS,
         "date",
         kind.alias("kind"),
@@ -199,12 +219,7 @@ def off_day_events(silver: DataFrame) -> DataFrame:
 def landed_line_quality(lines: DataFrame) -> DataFrame:
     """Lines per landing day by kind (blank, array, object, broken) and the rows they parse into."""
     kind = line_kind("line")
-    arr = F.from_json(F.col("line"), T.ArrayType(schemas.RAW_EVENT_SCHEMA))
-    rows_of_line = (
-        F.when(F.col("k") == "blank", F.lit(0))
-        .when(F.col("k") == "array", F.size(arr))
-        .otherwise(F.lit(1))
-    )
+    rows_of_line = F.size(parsed_ids("line"))
     df = lines.select(*LANDING_COLS, "line", kind.alias("k"))
     return (
         df.withColumn("rows", rows_of_line)

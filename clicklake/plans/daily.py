@@ -9,6 +9,7 @@ be run again and ends with the same lake and warehouse as one uninterrupted run.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from clicklake.operators.quality import (
 from clicklake.schemas import LANDING_COLS
 from clicklake.sources import lake
 from clicklake.sources.warehouse import Warehouse
+from clicklake.plans.concurrent import run_all
 from clicklake.plans.publish import publish_marts
 
 BUILD_REPORT_SCHEMA = T.StructType(
@@ -54,23 +56,31 @@ def build_daily_marts(spark: SparkSession, silver: DataFrame, gold_root: str) ->
     """Build and write the three marts for every landing day in ``silver``; report rows per mart and day.
 
     A built day whose mart comes out empty (a day without purchases has no sales rows) is cleared, so
-    no stale rows of an earlier build survive. Days without silver rows are not written.
+    no stale rows of an earlier build survive. Days without silver rows are not written. The three
+    marts are independent jobs and run side by side.
     """
-    built_days = sorted(_day_text(r) for r in silver.select(*LANDING_COLS).distinct().collect())
-    report = []
-    for name, mart in mart_ops.build_marts(silver).items():
+
+    def build(name: str, mart: DataFrame) -> dict[str, int]:
         # The mart is an aggregate (small next to silver): keep it for the write and the count.
         mart = mart.persist()
         try:
             lake.write_partitions(mart, f"{gold_root}/{name}")
-            counts = {_day_text(r): r["n"] for r in mart.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("n")).collect()}
+            per_day = mart.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("n")).collect()
+            return {_day_text(r): int(r["n"]) for r in per_day}
         finally:
             mart.unpersist()
-        empty = [d for d in built_days if d not in counts]
+
+    built = mart_ops.build_marts(silver)
+    counts = run_all({name: partial(build, name, mart) for name, mart in built.items()})
+    # Every landing day with silver rows has at least one activity row.
+    built_days = sorted(counts["daily_active_users"])
+    report = []
+    for name in built:
+        empty = [d for d in built_days if d not in counts[name]]
         lake.clear_partitions(spark, f"{gold_root}/{name}", schemas.MART_SCHEMAS[name], empty)
         for d in built_days:
             y, m, dd = d.split("-")
-            report.append((name, y, m, dd, int(counts.get(d, 0))))
+            report.append((name, y, m, dd, counts[name].get(d, 0)))
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
 

@@ -8,6 +8,8 @@ wrote, read back; the warehouse starts as a copy of the published tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from clicklake import schemas
 from clicklake.functions import landing_date
 from clicklake.operators import clean, marts, quality, reports, restate
 from clicklake.plans import daily, publish
+from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
 from clicklake.session import new_run_folder
 from clicklake.sources import lake, tables
@@ -27,11 +30,12 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.to_silver(tables.read_web_events(spark, data_dir))
 
 
-def _seeded_warehouse(spark: SparkSession, data_dir: str, run: str) -> Warehouse:
+def seeded_warehouse(
+    spark: SparkSession, data_dir: str, run: str, names: tuple[str, ...] = schemas.MART_NAMES
+) -> Warehouse:
     """A warehouse under the run folder holding the published tables as they are now."""
     wh = Warehouse(spark, f"{run}/warehouse")
-    for mart in schemas.MART_NAMES:
-        wh.seed(mart, tables.read_published(spark, data_dir, mart))
+    run_all({name: partial(wh.seed, name, tables.read_published(spark, data_dir, name)) for name in names})
     return wh
 
 
@@ -125,14 +129,14 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job over every landing day of landed_lines, publishing into a copy of the warehouse."""
     run = new_run_folder(spark, "daily_run")
-    wh = _seeded_warehouse(spark, data_dir, run)
+    wh = seeded_warehouse(spark, data_dir, run)
     return daily.daily_run(spark, tables.read_landed_lines(spark, data_dir), wh, f"{run}/lake")
 
 
 def backfill_requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job once per valid requested day, publishing into a copy of the warehouse."""
     run = new_run_folder(spark, "backfill_requested_runs")
-    wh = _seeded_warehouse(spark, data_dir, run)
+    wh = seeded_warehouse(spark, data_dir, run)
     return daily.backfill_requested_runs(
         spark, tables.read_run_requests(spark, data_dir), tables.read_web_events(spark, data_dir), wh, f"{run}/lake"
     )
@@ -146,7 +150,7 @@ def resolve_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts for every landing day and load them into a copy of the warehouse."""
     run = new_run_folder(spark, "publish_marts")
-    wh = _seeded_warehouse(spark, data_dir, run)
+    wh = seeded_warehouse(spark, data_dir, run)
     raw = tables.read_web_events(spark, data_dir)
     days = _all_landing_days(raw)
     gold_root = f"{run}/gold"
@@ -156,7 +160,7 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replace_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     run = new_run_folder(spark, f"replace_{table}")
-    wh = _seeded_warehouse(spark, data_dir, run)
+    wh = seeded_warehouse(spark, data_dir, run, (table,))
     raw = tables.read_web_events(spark, data_dir)
     days = _all_landing_days(raw)
     mart = marts.build_marts(clean.to_silver(raw))[table]

@@ -11,6 +11,7 @@ Only the per-table, per-day status rows (three per day) are collected to the dri
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from clicklake import schemas
 from clicklake.functions import landing_date
 from clicklake.schemas import LANDING_COLS
+from clicklake.plans.concurrent import run_all
 from clicklake.sources.lake import landing_key
 from clicklake.sources.warehouse import Warehouse, to_warehouse_shape
 
@@ -108,13 +110,18 @@ def publish_marts(
     failure part-way leaves every table either fully old or fully new. Loading twice equals loading
     once. Returns one status row per table and requested day.
     """
-    statuses = []
-    for table in schemas.MART_NAMES:
-        statuses.extend(day_statuses(marts[table], table, days).collect())
-    for table in schemas.MART_NAMES:
-        loaded = [str(r["run_date"]) for r in statuses if r["table_name"] == table and r["status"] == "loaded"]
+    checked = run_all(
+        {table: partial(lambda t: day_statuses(marts[t], t, days).collect(), table) for table in schemas.MART_NAMES}
+    )
+    statuses = [row for table in schemas.MART_NAMES for row in checked[table]]
+
+    def load(table: str) -> None:
+        loaded = [str(r["run_date"]) for r in checked[table] if r["status"] == "loaded"]
         if loaded:
             warehouse.replace_dates(table, candidates(marts[table], table, loaded), loaded)
+
+    # Tables commit independently; each one is still a single atomic step.
+    run_all({table: partial(load, table) for table in schemas.MART_NAMES})
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
@@ -126,8 +133,12 @@ def replace_checked_dates(
     Unlike :func:`publish_marts`, a requested day without candidates is replaced with nothing (its old
     rows go). Days whose candidates break a rule keep their old rows. Returns the replaced days.
     """
-    statuses = day_statuses(mart, table, days).collect()
-    replace = [str(r["run_date"]) for r in statuses if r["status"] in ("loaded", "skipped")]
-    if replace:
-        warehouse.replace_dates(table, candidates(mart, table, replace), replace)
+    mart = mart.persist()
+    try:
+        statuses = day_statuses(mart, table, days).collect()
+        replace = [str(r["run_date"]) for r in statuses if r["status"] in ("loaded", "skipped")]
+        if replace:
+            warehouse.replace_dates(table, candidates(mart, table, replace), replace)
+    finally:
+        mart.unpersist()
     return replace

@@ -126,14 +126,32 @@ def object_store_options(endpoint: str, access_key: str, secret_key: str, ssl: b
 # ----- landed NDJSON lines -------------------------------------------------------------------
 _BLANK = r"^\s*$"
 
+# The two fields that decide whether a parsed row reaches silver; parsing only these is enough to
+# classify lines and count rows, and much cheaper than the full schema.
+_ID_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("user_id", T.StringType())])
+
+
+def _is_array_line(s: Column) -> Column:
+    return F.ltrim(s).startswith("[") & F.from_json(s, T.ArrayType(_ID_SCHEMA)).isNotNull()
+
+
+def parsed_ids(line: str | Column = "line") -> Column:
+    """(event_id, user_id) of every row the line parses into, as an array; see :func:`parsed_events`."""
+    s = F.col(line) if isinstance(line, str) else line
+    all_null = F.struct(F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("user_id"))
+    return (
+        F.when(s.rlike(_BLANK), F.array().cast(T.ArrayType(_ID_SCHEMA)))
+        .when(_is_array_line(s), F.from_json(s, T.ArrayType(_ID_SCHEMA)))
+        .otherwise(F.array(F.coalesce(F.from_json(s, _ID_SCHEMA), all_null)))
+    )
+
 
 def line_kind(line: str | Column = "line") -> Column:
     """Kind of a landed line: 'blank', 'array' (a JSON array of objects), 'object' or 'broken'."""
     s = F.col(line) if isinstance(line, str) else line
-    as_array = F.from_json(s, T.ArrayType(schemas.RAW_EVENT_SCHEMA))
     return (
         F.when(s.rlike(_BLANK), F.lit("blank"))
-        .when(F.ltrim(s).startswith("[") & as_array.isNotNull(), F.lit("array"))
+        .when(_is_array_line(s), F.lit("array"))
         .when(F.json_object_keys(s).isNotNull(), F.lit("object"))
         .otherwise(F.lit("broken"))
     )
