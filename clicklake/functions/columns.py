@@ -57,5 +57,9 @@ def ratio_or_zero(num: str | Column, den: str | Column, scale: float = 1.0) -> C
 
 
 def is_type(event_type: str) -> Column:
-    """Exact, case-sensitive event type match; NULL types never match."""
-    return F.coalesce(F.col("event_type") == F.lit(event_type), F.lit(False))
+    """Exact, case-sensitive event type match.
+
+    A NULL type gives NULL, which filters and ``count_if`` treat as no match; kept as a plain
+    equality so that filters on it reach the Parquet scan.
+    """
+    return F.col("event_type") == F.lit(event_type)
