@@ -20,7 +20,7 @@ from clicklake.operators import clean, marts, quality, reports, restate
 from clicklake.plans import daily, publish
 from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
-from clicklake.session import new_run_folder
+from clicklake.session import new_run_folder, pin_utc
 from clicklake.sources import lake, tables
 from clicklake.sources.warehouse import Warehouse
 
@@ -33,9 +33,9 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def seeded_warehouse(
     spark: SparkSession, data_dir: str, run: str, names: tuple[str, ...] = schemas.MART_NAMES
 ) -> Warehouse:
-    """A warehouse under the run folder holding the published tables as they are now."""
+    """A warehouse under the run folder starting from the published tables, which it reads in place."""
     wh = Warehouse(spark, f"{run}/warehouse")
-    run_all({name: partial(wh.seed, name, tables.read_published(spark, data_dir, name)) for name in names})
+    run_all({name: partial(wh.adopt, name, tables.table_path(data_dir, schemas.PUBLISHED_TABLES[name])) for name in names})
     return wh
 
 
@@ -69,7 +69,8 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean web_events into silver, write it by landing day and return it read back."""
+    """Clean web_events into silver, write it by landing day and return it read back (times in UTC)."""
+    pin_utc(spark)
     root = f"{new_run_folder(spark, 'clean_events')}/silver"
     daily.write_silver(spark, _silver(spark, data_dir), root)
     return _ordered(lake.read_partitions(spark, root, schemas.SILVER_SCHEMA), schemas.SILVER_SCHEMA)
@@ -143,7 +144,8 @@ def backfill_requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requested run dates flagged invalid, no_data or ready."""
+    """Distinct requested run dates flagged invalid, no_data or ready (times in UTC)."""
+    pin_utc(spark)
     return daily.resolve_run_dates(tables.read_run_requests(spark, data_dir), tables.read_web_events(spark, data_dir))
 
 

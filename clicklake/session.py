@@ -30,6 +30,15 @@ def build_session(app_name: str = "clicklake", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Show timestamps in UTC, the zone event times are reported in.
+
+    Parsing, dates and hours never depend on the session zone; this only fixes how timestamp
+    columns print and convert for the caller.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors share, as the cluster names it in ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -6,7 +6,8 @@ A table lives under one root folder::
     <root>/data/<write-id>/part=<value>/   Parquet files written by one commit
 
 Each commit file lists, for every partition value the table holds at that version, the data folder
-that holds its rows. Replacing some partitions writes only their new rows to a fresh folder and then
+that holds its rows (or, for a table adopted from an existing Parquet dataset, that dataset, read
+with a filter on the value until the value is first replaced). Replacing some partitions writes only their new rows to a fresh folder and then
 creates the next commit file, which names the new folders for those values and keeps the others as
 they were. Creating that one file (without overwrite) is the atomic step: readers see either the old
 version or the new one, never a mix, and a job that dies before it leaves the table unchanged. Two
@@ -29,6 +30,7 @@ from clicklake.sources import fs
 
 PART_COL = "part"
 _VERSION_WIDTH = 20
+_EXTERNAL = "external:"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -82,8 +84,20 @@ class SnapshotTable:
             parts = {k: v for k, v in parts.items() if k in wanted}
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/{folder}" for _, folder in sorted(parts.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        owned = sorted(f"{self.root}/{loc}" for loc in parts.values() if not loc.startswith(_EXTERNAL))
+        external: dict[str, list[str]] = {}
+        for value, loc in parts.items():
+            if loc.startswith(_EXTERNAL):
+                external.setdefault(loc[len(_EXTERNAL):], []).append(value)
+        frames = [self.spark.read.schema(self.schema).parquet(*owned)] if owned else []
+        for path, values in sorted(external.items()):
+            df = self.spark.read.parquet(path)
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+            frames.append(df.where(self.partition.isin(sorted(values))))
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
 
     # ----- writing -------------------------------------------------------------------------
     def _commit(self, base_version: int | None, parts: dict[str, str], operation: str) -> int:
@@ -153,6 +167,20 @@ class SnapshotTable:
         merged = kept.unionByName(updates.select(*[f.name for f in self.schema.fields]))
         return self.replace_partitions(merged, touched, operation)
 
+    def adopt(self, path: str, operation: str = "adopt") -> int:
+        """Take an existing Parquet dataset as the whole table, without copying it.
+
+        Only the list of partition values is computed (a short list, collected); the dataset's rows
+        stay where they are and are read in place until their values are replaced. The dataset must
+        not change afterwards.
+        """
+        values = sorted(
+            r[0]
+            for r in self.spark.read.parquet(path).select(self.partition.alias("p")).distinct().collect()
+            if r[0] is not None
+        )
+        return self._commit(self.version(), {v: f"{_EXTERNAL}{path}" for v in values}, operation)
+
     def overwrite(self, rows: DataFrame, operation: str = "overwrite") -> int:
         """Replace the whole table with ``rows`` atomically."""
         base = self.version()

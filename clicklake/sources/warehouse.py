@@ -36,6 +36,10 @@ class Warehouse:
         """Start a table from existing rows, such as an export of the current warehouse."""
         return self.table(name).overwrite(rows, operation="seed")
 
+    def adopt(self, name: str, path: str) -> int:
+        """Start a table from an existing Parquet export of the warehouse table, read in place."""
+        return self.table(name).adopt(path)
+
     def replace_dates(self, name: str, rows: DataFrame, dates: Iterable[str]) -> int:
         """Delete the rows of ``dates`` (YYYY-MM-DD text) and insert ``rows`` of those dates, atomically."""
         return self.table(name).replace_partitions(rows, dates, operation="replace_dates")

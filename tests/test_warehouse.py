@@ -112,3 +112,14 @@ def test_replace_checked_dates_clears_days_without_candidates(spark, scratch):
     replaced = publish.replace_checked_dates(wh, "daily_active_users", mart, days_frame(spark, ["2024-03-05", "2024-03-06", "2024-03-07"]))
     assert sorted(replaced) == ["2024-03-05", "2024-03-06", "2024-03-07"]
     assert _sorted(wh.read("daily_active_users")) == [(D5, 1, 1)]
+
+
+def test_adopted_table_is_read_in_place_until_replaced(spark, scratch):
+    src = f"{scratch}/export"
+    _activity(spark, [(D5, 1, 1), (D6, 2, 2)]).write.parquet(src)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.adopt("daily_active_users", src)
+    assert _sorted(wh.read("daily_active_users")) == [(D5, 1, 1), (D6, 2, 2)]
+    wh.replace_dates("daily_active_users", _activity(spark, [(D6, 5, 5)]), ["2024-03-06"])
+    assert _sorted(wh.read("daily_active_users")) == [(D5, 1, 1), (D6, 5, 5)]
+    assert "external:" not in str(wh.table("daily_active_users").manifest()["2024-03-06"])
