@@ -306,3 +306,25 @@ SELECT coalesce(w.date, r.date) AS date,
             ELSE 'differs' END AS status
 FROM published_activity w FULL OUTER JOIN rebuilt r ON w.date = r.date
 """
+
+SESSION_CONVERSION = SILVER_CTE + """
+, s AS (
+  SELECT year, month, day, date, session_id, max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS bought
+  FROM silver GROUP BY year, month, day, date, session_id
+)
+SELECT year, month, day, date, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(bought) AS BIGINT) AS purchasing_sessions,
+       100.0 * sum(bought) / count(*) AS session_conversion_pct
+FROM s GROUP BY year, month, day, date
+"""
+
+TOP_ACTIVE_USERS = SILVER_CTE + """
+, u AS (
+  SELECT year, month, day, user_id, count(*) AS events, count(DISTINCT ip_address) AS addresses
+  FROM silver GROUP BY year, month, day, user_id
+),
+d AS (SELECT year, month, day, count(*) AS n FROM silver GROUP BY year, month, day),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month, day ORDER BY events DESC, user_id) AS rank FROM u)
+SELECT r.year, r.month, r.day, CAST(rank AS INTEGER) AS rank, user_id, CAST(events AS BIGINT) AS events,
+       100.0 * events / d.n AS share_pct, CAST(addresses AS BIGINT) AS addresses
+FROM r JOIN d USING (year, month, day) WHERE rank <= 10
+"""

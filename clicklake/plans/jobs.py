@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from clicklake import schemas
 from clicklake.functions import landing_date
-from clicklake.operators import clean, marts, quality, reports, restate
+from clicklake.operators import clean, marts, quality, reports, restate, traffic
 from clicklake.plans import daily, publish
 from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
@@ -361,3 +361,13 @@ def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate.approx_sessions_by_event_date(_silver(spark, data_dir))
 
+
+# ----- traffic ------------------------------------------------------------------------------------
+def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and the share that bought, per landing day and event date."""
+    return traffic.session_conversion(_silver(spark, data_dir))
+
+
+def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest users per landing day, with their share of events and distinct addresses."""
+    return traffic.top_active_users(_silver(spark, data_dir), k=10)
