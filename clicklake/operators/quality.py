@@ -163,6 +163,11 @@ def constraint_violations(mart: DataFrame, table: str) -> DataFrame:
 
 
 # ----- empty inputs ---------------------------------------------------------------------------
+def has_rows(df: DataFrame) -> bool:
+    """Whether a DataFrame holds any row; stops a build or load on empty input. Reads at most one row."""
+    return not df.isEmpty()
+
+
 def day_range(raw: DataFrame) -> DataFrame:
     """Every calendar day from the earliest to the latest landing day present, inclusive."""
     bounds = raw.agg(F.min(landing_date()).alias("lo"), F.max(landing_date()).alias("hi"))

@@ -124,12 +124,22 @@ def daily_run(
         days = [_day_text(r) for r in lines.select(*LANDING_COLS).distinct().collect()]
     days = sorted(set(days))
     lines = lake.on_days(lines, days)
-    report = landed_retention_report(lines, days_frame(spark, days), threshold).orderBy(*LANDING_COLS).collect()
-
     silver_root, gold_root = f"{lake_root}/silver", f"{lake_root}/gold"
     parsed = lake.parse_landed_lines(lines).drop("file_name", "line_no")
+
+    # The gate's counts and the silver write read the same lines independently: run them side by side.
+    done = run_all(
+        {
+            "report": lambda: landed_retention_report(lines, days_frame(spark, days), threshold)
+            .orderBy(*LANDING_COLS)
+            .collect(),
+            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root),
+        }
+    )
+    report = done["report"]
+    # Requested days without silver rows were not touched by the write: clear what they held.
     empty = [_day_text(r) for r in report if r["silver_count"] == 0]
-    write_silver(spark, to_silver(parsed), silver_root, empty)
+    lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, empty)
 
     ok_days = [_day_text(r) for r in report if r["status"] == "ok"]
     if ok_days:
@@ -217,12 +227,18 @@ def backfill_requested_runs(
     if not valid:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     day_raw = lake.on_days(raw, valid)
-    counts = {
-        _day_text(r): (int(r["landed"]), int(r["silver"]))
-        for r in day_raw.groupBy(*LANDING_COLS)
-        .agg(F.count(F.lit(1)).alias("landed"), F.count_if(has_ids()).alias("silver"))
-        .collect()
-    }
+    silver_root, gold_root = f"{lake_root}/silver", f"{lake_root}/gold"
+
+    def count_days():
+        per_day = day_raw.groupBy(*LANDING_COLS).agg(
+            F.count(F.lit(1)).alias("landed"), F.count_if(has_ids()).alias("silver")
+        )
+        return {_day_text(r): (int(r["landed"]), int(r["silver"])) for r in per_day.collect()}
+
+    # Silver of the valid days holds exactly the days that will pass (those with silver rows), so
+    # the counts and the silver write are independent and run side by side.
+    done = run_all({"counts": count_days, "silver": lambda: write_silver(spark, to_silver(day_raw), silver_root)})
+    counts = done["counts"]
     out, ok_days = [], []
     for d in valid:
         landed, silver_rows = counts.get(d, (0, 0))
@@ -233,8 +249,6 @@ def backfill_requested_runs(
         out.append((landing_day_of({"year": y, "month": m, "day": dd}), landed, silver_rows, status))
 
     if ok_days:
-        silver_root, gold_root = f"{lake_root}/silver", f"{lake_root}/gold"
-        write_silver(spark, to_silver(lake.on_days(raw, ok_days)), silver_root)
         silver = lake.read_partitions(spark, silver_root, schemas.SILVER_SCHEMA, ok_days)
         build_daily_marts(spark, silver, gold_root)
         publish_marts(spark, read_gold(spark, gold_root, ok_days), warehouse, days_frame(spark, ok_days))
