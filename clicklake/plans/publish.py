@@ -21,6 +21,7 @@ from clicklake import schemas
 from clicklake.functions import landing_date
 from clicklake.schemas import LANDING_COLS
 from clicklake.plans.concurrent import run_all
+from clicklake.sources import fs, lake
 from clicklake.sources.lake import landing_key
 from clicklake.sources.warehouse import Warehouse, to_warehouse_shape
 
@@ -142,3 +143,24 @@ def replace_checked_dates(
     finally:
         mart.unpersist()
     return replace
+
+
+def publish_from_lake(
+    spark: SparkSession, gold_root: str, warehouse: Warehouse, days: DataFrame, day_list: Iterable[str]
+) -> DataFrame:
+    """Publish the marts of some landing days as written under ``gold_root``.
+
+    A mart whose folder does not exist is reported as 'skipped' for every requested day; any other
+    read error is raised before any table is touched.
+    """
+    day_list = sorted(set(day_list))
+    present, missing = {}, []
+    for table, schema in schemas.MART_SCHEMAS.items():
+        root = f"{gold_root}/{table}"
+        if fs.exists(spark, root):
+            present[table] = lake.read_partitions(spark, root, schema, day_list)
+        else:
+            missing.append(table)
+    for table in missing:
+        present[table] = spark.createDataFrame([], schemas.MART_SCHEMAS[table])
+    return publish_marts(spark, present, warehouse, days)

@@ -65,6 +65,25 @@ def write_partitions(df: DataFrame, root: str) -> None:
     _writer(df).parquet(root)
 
 
+def write_days(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, days: Iterable[str]) -> list[str]:
+    """Write day-partitioned Parquet for exactly the requested landing days.
+
+    Requested days with rows are replaced by them; requested days without rows are cleared, so a
+    re-run that produces nothing for a day leaves nothing stale. Other days are untouched. Which
+    days have rows is read from ``df`` itself (only its landing-day columns), before the write.
+    Returns the days that were cleared.
+    """
+    days = sorted(set(days))
+    scoped = on_days(df, days)
+    present = {
+        f"{r['year']}-{r['month']}-{r['day']}" for r in scoped.select(*schemas.LANDING_COLS).distinct().collect()
+    }
+    write_partitions(scoped, root)
+    empty = [d for d in days if d not in present]
+    clear_partitions(spark, root, schema, empty)
+    return empty
+
+
 def clear_partitions(spark: SparkSession, root: str, schema: T.StructType, days: Iterable[str]) -> None:
     """Make the given landing days empty, for days whose rebuilt output has no rows.
 

@@ -147,3 +147,15 @@ def test_landed_raw_lines_are_counted_from_files(spark, scratch):
     lake.write_bronze(raw_frame(spark, [event("a"), event("b")]), root)
     counts = lake.read_raw_lines(spark, root).groupBy("year", "month", "day").agg(F.count("*").alias("n")).collect()
     assert [(r["day"], r["n"]) for r in counts] == [("05", 2)]
+
+
+def test_write_days_clears_requested_days_without_rows(spark, scratch):
+    root = f"{scratch}/days"
+    lake.write_partitions(raw_frame(spark, [event("a", day="05"), event("b", day="06"), event("c", day="07")]), root)
+    cleared = lake.write_days(
+        spark, raw_frame(spark, [event("d", day="05"), event("x", day="07")]), root, schemas.BRONZE_SCHEMA,
+        ["2024-03-05", "2024-03-06"],
+    )
+    assert cleared == ["2024-03-06"]
+    got = sorted((r["event_id"], r["day"]) for r in lake.read_partitions(spark, root, schemas.BRONZE_SCHEMA).collect())
+    assert got == [("c", "07"), ("d", "05")]

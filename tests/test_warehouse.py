@@ -123,3 +123,17 @@ def test_adopted_table_is_read_in_place_until_replaced(spark, scratch):
     wh.replace_dates("daily_active_users", _activity(spark, [(D6, 5, 5)]), ["2024-03-06"])
     assert _sorted(wh.read("daily_active_users")) == [(D5, 1, 1), (D6, 5, 5)]
     assert "external:" not in str(wh.table("daily_active_users").manifest()["2024-03-06"])
+
+
+def test_publish_from_lake_skips_a_missing_mart(spark, scratch):
+    from clicklake.sources import lake as lake_mod
+
+    gold = _gold(spark, [event("a"), event("b", event_type="purchase")])
+    lake_mod.write_partitions(gold["daily_active_users"], f"{scratch}/gold/daily_active_users")
+    lake_mod.write_partitions(gold["funnel_metrics"], f"{scratch}/gold/funnel_metrics")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for name in schemas.MART_NAMES:
+        wh.seed(name, spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[name]))
+    report = publish.publish_from_lake(spark, f"{scratch}/gold", wh, days_frame(spark, ["2024-03-05"]), ["2024-03-05"])
+    status = {r["table_name"]: r["status"] for r in report.collect()}
+    assert status == {"daily_active_users": "loaded", "product_sales": "skipped", "funnel_metrics": "loaded"}
