@@ -140,3 +140,18 @@ def test_backfill_runs_each_valid_day_once_and_restarts_cleanly(spark, scratch):
     assert resolved["2024-03-05"] == (2, "retry", "ready")
     assert resolved["2024-3-06"][2] == "invalid" and resolved["2024-02-30"][2] == "invalid"
     assert resolved["2024-03-08"][2] == "no_data"
+
+
+def test_command_line_runs_the_daily_job_from_the_raw_lake(spark, scratch, capsys):
+    from clicklake.__main__ import main
+
+    raw = raw_frame(spark, [event("a"), event("b"), event(None, "c"), event("d", day="06")])
+    lake.write_bronze(raw, f"{scratch}/bronze")
+    main(["daily-run", "--bronze", f"{scratch}/bronze", "--lake", f"{scratch}/lake", "--warehouse", f"{scratch}/wh",
+          "--date", "2024-03-05", "--date", "2024-03-06"])
+    out = capsys.readouterr().out
+    assert "below_threshold" in out  # 2 of 3 lines on 03-05 keep both ids
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert [r["date"] for r in wh.read("daily_active_users").collect()] == []
+    silver = lake.read_partitions(spark, f"{scratch}/lake/silver", schemas.SILVER_SCHEMA).collect()
+    assert sorted(r["event_id"] for r in silver) == ["a", "b", "d"]
