@@ -10,7 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicklake import schemas
 from clicklake.functions import KNOWN_EVENT_TYPES, PURCHASE, has_ids, is_type, landing_date, utc_date
