@@ -150,3 +150,18 @@ def test_dropped_rows_and_silver_make_up_the_input(spark):
     dropped = clean.dropped_event_rows(raw).collect()
     assert sorted(r["reason"] for r in dropped) == ["missing_both", "missing_event_id", "missing_user_id"]
     assert len(dropped) + clean.to_silver(raw).count() == raw.count()
+
+
+def test_revenue_with_infinite_or_huge_prices(spark):
+    rows = [
+        event("a", event_type="purchase", price=1.25),
+        event("b", event_type="purchase", price=float("inf")),
+        event("c", event_type="purchase", product_id="p2", price=1e30),
+        event("d", event_type="purchase", product_id="p2", price=2.5),
+        event("e", event_type="purchase", product_id="p3", price=0.1),
+        event("f", event_type="purchase", product_id="p3", price=0.2),
+    ]
+    sales = {r["product_id"]: r["revenue"] for r in marts.product_sales(clean.to_silver(raw_frame(spark, rows))).collect()}
+    assert sales["p1"] == float("inf")
+    assert sales["p2"] == 1e30 + 2.5
+    assert sales["p3"] == 0.3  # exact decimal sum, not 0.30000000000000004
