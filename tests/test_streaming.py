@@ -142,3 +142,19 @@ def test_hourly_windows_drop_late_events(spark, scratch):
     # The 01:30 event lands two batches after the watermark passed 09:10, so it is dropped.
     assert got.get(1) == 1
     assert 15 not in got  # its window is still open
+
+
+def test_running_users_with_rocksdb_state(spark, landing, scratch):
+    from clicklake.session import DEFAULT_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        schema = schemas.MART_SCHEMAS["daily_active_users"]
+        table = sq.mart_table(spark, f"{scratch}/dau", schema)
+        raw = _two_runs(spark, landing, lambda s: sq.stream_active_users(clean.to_silver(s), table, f"{scratch}/ck"))
+    finally:
+        spark.conf.set(key, before)
+    expected = marts.daily_active_users(clean.to_silver(raw))
+    assert_same_rows(_rows(table.read(), schema), _rows(expected, schema))
