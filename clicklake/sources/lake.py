@@ -32,15 +32,17 @@ def landing_key() -> Column:
 
 
 def on_days(df: DataFrame, days: Iterable[str] | None) -> DataFrame:
-    """Rows landed on the given days (all rows when ``days`` is None); prunes partitions on read."""
+    """Rows landed on the given days (all rows when ``days`` is None).
+
+    The predicate reads only the partition columns, so on a day-partitioned lake it prunes folders
+    before any file is opened.
+    """
     if days is None:
         return df
-    preds = None
-    for day in sorted(set(days)):
-        y, m, d = day_parts(day)
-        p = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
-        preds = p if preds is None else preds | p
-    return df.where(preds) if preds is not None else df.limit(0)
+    wanted = sorted(set(days))
+    for day in wanted:
+        day_parts(day)
+    return df.where(landing_key().isin(wanted)) if wanted else df.limit(0)
 
 
 def partition_path(root: str, day: str) -> str:
