@@ -56,6 +56,18 @@ def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_fi
     return file_stream(spark, path, schemas.BRONZE_SCHEMA, glob, max_files_per_trigger)
 
 
+def ndjson_event_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw events as NDJSON files land under ``year=/month=/day=`` folders, read with the fixed schema.
+
+    Broken lines become all-NULL rows and unknown fields are ignored, as in the batch reader; the
+    landing day comes from the folder names, as zero-padded text.
+    """
+    reader = spark.readStream.schema(schemas.BRONZE_SCHEMA).option("basePath", bronze_root)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(bronze_root)
+
+
 def line_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed NDJSON lines as a stream."""
     return file_stream(spark, path, schemas.LANDED_LINES_SCHEMA, glob, max_files_per_trigger)

@@ -158,3 +158,41 @@ def test_running_users_with_rocksdb_state(spark, landing, scratch):
         spark.conf.set(key, before)
     expected = marts.daily_active_users(clean.to_silver(raw))
     assert_same_rows(_rows(table.read(), schema), _rows(expected, schema))
+
+
+def test_stream_clean_from_landed_ndjson(spark, scratch):
+    from rows import event, raw_frame
+
+    bronze = f"{scratch}/bronze"
+    lake.write_bronze(raw_frame(spark, [event("a"), event(None, "b"), event("c", day="06")]), bronze)
+    out, ck = f"{scratch}/silver", f"{scratch}/ck"
+    sq.stream_clean(sq.ndjson_event_stream(spark, bronze, max_files_per_trigger=1), out, ck)
+    got = sorted((r["event_id"], r["day"]) for r in spark.read.schema(schemas.SILVER_SCHEMA).parquet(out).collect())
+    assert got == [("a", "05"), ("c", "06")]
+
+
+def _drop_last_commit(checkpoint):
+    """Forget that the last batch finished, so the next start replays it (files made by this test)."""
+    commits = f"{checkpoint}/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    return int(last)
+
+
+def test_replayed_batch_changes_nothing(spark, landing, scratch):
+    src = os.path.join(data_root(), "sf0.001")
+    raw, wave1, wave2, base = landing
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.seed("daily_active_users", tables.read_published(spark, src, "daily_active_users"))
+    source, add_rest = _feed(base, wave1, wave2)
+    add_rest()
+    ck = f"{scratch}/ck"
+    sq.stream_publish_activity(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=4), wh, ck)
+    before = sorted(map(tuple, wh.read("daily_active_users").collect()))
+    version = wh.table("daily_active_users").version()
+    _drop_last_commit(ck)
+    sq.stream_publish_activity(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=4), wh, ck)
+    assert wh.table("daily_active_users").version() == version + 1  # the batch ran again and committed
+    assert sorted(map(tuple, wh.read("daily_active_users").collect())) == before
