@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clicklake import schemas
 from clicklake.functions import KNOWN_EVENT_TYPES, PURCHASE, has_ids, is_type, landing_date, utc_date
 from clicklake.schemas import LANDING_COLS
-from clicklake.sources.lake import day_parts, line_kind, parsed_ids
+from clicklake.sources.lake import day_parts, line_kind, parsed_ids, read_raw_lines
 
 RETENTION_MIN_PCT = 95.0
 
@@ -40,6 +40,11 @@ def raw_line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("bronze_count"))
 
 
+def raw_file_line_counts(spark: SparkSession, bronze_root: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Physical lines per landing day of the NDJSON files in the raw lake; an unreadable file fails."""
+    return raw_line_counts(read_raw_lines(spark, bronze_root, days))
+
+
 def partition_row_counts(silver: DataFrame, name: str = "silver_count") -> DataFrame:
     """Rows per landing day."""
     return silver.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias(name))

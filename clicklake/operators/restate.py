@@ -2,6 +2,8 @@
 
 The marts are grouped by landing day; these restatements drop the landing day from the key, so one
 date's events from several landing days add up. They read silver only and need one aggregation each.
+Where rows without a readable time are left out, the NULL-date group is dropped after aggregating, so
+the event time is parsed once per row rather than once for a filter and again for the key.
 """
 
 from __future__ import annotations
@@ -14,15 +16,14 @@ from clicklake.operators import marts
 from clicklake.operators.marts import HLL_LG_CONFIG_K
 
 
-def _dated(silver: DataFrame, keep_null_date: bool) -> DataFrame:
-    df = marts.with_event_date(silver)
-    return df if keep_null_date else df.where(F.col("date").isNotNull())
+def _dated_only(agg: DataFrame) -> DataFrame:
+    return agg.where(F.col("date").isNotNull())
 
 
 def activity_by_event_date(silver: DataFrame) -> DataFrame:
     """Distinct users, events and late events per event date (a user active in two landing days counts once)."""
-    return (
-        _dated(silver, keep_null_date=False)
+    agg = (
+        marts.with_event_date(silver)
         .groupBy("date")
         .agg(
             F.count_distinct("user_id").alias("unique_users"),
@@ -30,16 +31,17 @@ def activity_by_event_date(silver: DataFrame) -> DataFrame:
             F.count_if(landing_date() > F.col("date")).alias("late_events"),
         )
     )
+    return _dated_only(agg)
 
 
 def sales_by_event_date(silver: DataFrame) -> DataFrame:
     """Product sales per event date, product and category; rows without a date are left out."""
-    return marts.product_sales(_dated(silver, keep_null_date=False).drop("date"), keys=("date",))
+    return _dated_only(marts.product_sales(silver, keys=("date",)))
 
 
 def funnel_by_event_date(silver: DataFrame) -> DataFrame:
     """Device funnel per event date; rows without a date are left out."""
-    return marts.funnel_metrics(_dated(silver, keep_null_date=False).drop("date"), keys=("date",))
+    return _dated_only(marts.funnel_metrics(silver, keys=("date",)))
 
 
 def sales_by_category(silver: DataFrame) -> DataFrame:

@@ -159,3 +159,16 @@ def test_write_days_clears_requested_days_without_rows(spark, scratch):
     assert cleared == ["2024-03-06"]
     got = sorted((r["event_id"], r["day"]) for r in lake.read_partitions(spark, root, schemas.BRONZE_SCHEMA).collect())
     assert got == [("c", "07"), ("d", "05")]
+
+
+def test_raw_file_line_counts_count_every_physical_line(spark, scratch):
+    from clicklake.operators.quality import raw_file_line_counts
+
+    root = f"{scratch}/bronze/year=2024/month=03/day=05"
+    os.makedirs(root)
+    with open(f"{root}/events.json", "w") as f:
+        # Made-up landed file: two events, a broken line, a blank line and an array of two events.
+        f.write('{"event_id": "a"}\n{"event_id": "b"}\n{broken\n\n[{"event_id": "c"}, {"event_id": "d"}]\n')
+    got = raw_file_line_counts(spark, f"{scratch}/bronze").collect()
+    assert [(r["day"], r["bronze_count"]) for r in got] == [("05", 5)]
+    assert lake.read_bronze(spark, f"{scratch}/bronze").count() == 5  # a, b, the broken line, c, d
