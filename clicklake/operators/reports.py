@@ -94,7 +94,7 @@ def available_dates(activity: DataFrame) -> DataFrame:
     dates = activity.select("date").distinct()
     newest = dates.agg(F.max("date").alias("newest"))
     return (
-        dates.join(F.broadcast(newest), F.col("date") == F.col("newest"), "left")
+        dates.join(newest, F.col("date") == F.col("newest"), "left")
         .select("date", F.col("newest").isNotNull().alias("is_default"))
         .orderBy(F.col("date").desc())
     )

@@ -41,10 +41,10 @@ def top_active_users(silver: DataFrame, k: int = 10) -> DataFrame:
     )
     w = Window.partitionBy(*LANDING_COLS).orderBy(F.col("events").desc(), F.col("user_id"))
     top = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    # Day totals roll up from the per-user rows (no second scan); one row per landing day, a
-    # bounded side for the join.
+    # One row per landing day; adaptive execution broadcasts it once its measured size is known
+    # to be small, and shuffles otherwise.
     day_totals = per_user.groupBy(*LANDING_COLS).agg(F.sum("events").alias("day_events"))
-    return top.join(F.broadcast(day_totals), list(LANDING_COLS)).select(
+    return top.join(day_totals, list(LANDING_COLS)).select(
         *LANDING_COLS,
         F.col("rank").cast("int"),
         "user_id",

@@ -182,7 +182,7 @@ def resolve_run_dates(requests: DataFrame, raw: DataFrame) -> DataFrame:
     valid_days = resolved.where(F.col("run_day").isNotNull()).select("run_day")
     landed = (
         raw.select(landing_date().alias("run_day"))
-        .join(F.broadcast(valid_days), "run_day", "left_semi")
+        .join(valid_days, "run_day", "left_semi")
         .distinct()
         .withColumn("landed", F.lit(True))
     )

@@ -61,7 +61,9 @@ def day_statuses(mart: DataFrame, table: str, days: DataFrame) -> DataFrame:
     candidates, 'rejected' when a candidate breaks a rule or repeats the key, else 'loaded'.
     """
     key = list(schemas.WAREHOUSE_KEYS[table])
-    m = mart.join(F.broadcast(days), list(LANDING_COLS), "left_semi")
+    # ``days`` is a local list of requested days: Spark knows its exact size and broadcasts it only
+    # when it is under the broadcast threshold.
+    m = mart.join(days, list(LANDING_COLS), "left_semi")
     stats = m.groupBy(*LANDING_COLS).agg(
         F.count_if(is_candidate()).alias("rows"),
         F.count_if(~is_candidate()).alias("held_back"),
