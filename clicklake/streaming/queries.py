@@ -136,16 +136,33 @@ def _start_update(agg: DataFrame, sink, checkpoint: str) -> None:
     _run(query)
 
 
+def retain_landing_days(silver: DataFrame, days: int | None) -> tuple[DataFrame, tuple[str, ...]]:
+    """Optionally bound streaming state by landing day.
+
+    With ``days`` set, a watermark on the landing day lets Spark drop the state of landing days more
+    than ``days`` behind the newest one, and rows still arriving for such a day are dropped. Without
+    it (the default) nothing is ever dropped and state grows with the number of distinct keys.
+    Returns the stream and the extra key column to group by.
+    """
+    if days is None:
+        return silver, ()
+    marked = silver.withColumn("landing_ts", landing_date().cast("timestamp"))
+    return marked.withWatermark("landing_ts", f"{int(days)} days"), ("landing_ts",)
+
+
 def exact_users_and_events(
-    silver: DataFrame, keys: tuple[str, ...], count_event=None, user_filter=None
+    silver: DataFrame, keys: tuple[str, ...], count_event=None, user_filter=None, retain_days: int | None = None
 ) -> DataFrame:
     """Running exact (distinct users, events) per key on a stream.
 
     ``count_event`` decides which rows count as events (default all); ``user_filter`` which rows
-    count towards distinct users (default the same rows).
+    count towards distinct users (default the same rows); ``retain_days`` bounds state as
+    :func:`retain_landing_days` describes.
     """
     count_event = F.lit(True) if count_event is None else count_event
     user_filter = count_event if user_filter is None else user_filter
+    silver, extra = retain_landing_days(silver, retain_days)
+    keys = (*keys, *extra)
     events = silver.select(
         *keys, "user_id", F.when(count_event, F.lit(1)).otherwise(F.lit(0)).alias("e"), F.lit(0).alias("u")
     )
@@ -155,17 +172,20 @@ def exact_users_and_events(
         .dropDuplicates([*keys, "user_id"])
         .select(*keys, "user_id", F.lit(0).alias("e"), F.lit(1).alias("u"))
     )
-    return (
+    agg = (
         events.unionByName(first_seen)
         .groupBy(*keys)
         .agg(F.sum("u").cast("long").alias("unique_users"), F.sum("e").cast("long").alias("total_events"))
     )
+    return agg.drop(*extra)
 
 
-def stream_active_users(silver: DataFrame, table: SnapshotTable, checkpoint: str) -> None:
+def stream_active_users(
+    silver: DataFrame, table: SnapshotTable, checkpoint: str, retain_days: int | None = None
+) -> None:
     """Keep daily active users (exact) per landing day and event date up to date."""
     dated = marts.with_event_date(silver)
-    agg = exact_users_and_events(dated, MART_KEY)
+    agg = exact_users_and_events(dated, MART_KEY, retain_days=retain_days)
     _start_update(agg, _upsert_sink(table, MART_KEY), checkpoint)
 
 

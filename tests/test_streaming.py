@@ -196,3 +196,33 @@ def test_replayed_batch_changes_nothing(spark, landing, scratch):
     sq.stream_publish_activity(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=4), wh, ck)
     assert wh.table("daily_active_users").version() == version + 1  # the batch ran again and committed
     assert sorted(map(tuple, wh.read("daily_active_users").collect())) == before
+
+
+def test_bounded_state_keeps_recent_days_exact(spark, landing, scratch):
+    schema = schemas.MART_SCHEMAS["daily_active_users"]
+    table = sq.mart_table(spark, f"{scratch}/dau", schema)
+    raw = _two_runs(
+        spark, landing, lambda s: sq.stream_active_users(clean.to_silver(s), table, f"{scratch}/ck", retain_days=40)
+    )
+    expected = marts.daily_active_users(clean.to_silver(raw))
+    # Landing days arrive in order and within the retention, so nothing is dropped.
+    assert_same_rows(_rows(table.read(), schema), _rows(expected, schema))
+
+
+def test_bounded_state_drops_rows_for_days_past_retention(spark, scratch):
+    from rows import event, raw_frame
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/events"
+    os.makedirs(folder)
+    raw_frame(spark, [event("a", "u1"), event("b", "u2")]).coalesce(1).write.parquet(f"{staged}/b1")
+    raw_frame(spark, [event("c", "u1", timestamp="2024-03-08T10:00:00.000Z", day="08")]).coalesce(1).write.parquet(f"{staged}/b2")
+    raw_frame(spark, [event("e", "u4", timestamp="2024-03-08T11:00:00.000Z", day="08")]).coalesce(1).write.parquet(f"{staged}/b3")
+    # A late delivery for landing day 05, once the watermark has moved two batches past it.
+    raw_frame(spark, [event("d", "u3")]).coalesce(1).write.parquet(f"{staged}/b4")
+    _land_files(staged, folder)
+    schema = schemas.MART_SCHEMAS["daily_active_users"]
+    table = sq.mart_table(spark, f"{scratch}/dau", schema)
+    stream = sq.event_stream(spark, folder, glob="*.parquet", max_files_per_trigger=1)
+    sq.stream_active_users(clean.to_silver(stream), table, f"{scratch}/ck", retain_days=1)
+    got = {r["day"]: (r["unique_users"], r["total_events"]) for r in table.read().collect()}
+    assert got == {"05": (2, 2), "08": (2, 2)}
