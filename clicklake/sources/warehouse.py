@@ -28,9 +28,12 @@ class Warehouse:
             self.spark, f"{self.root}/{name}", schemas.WAREHOUSE_SCHEMAS[name], date_partition("date")
         )
 
-    def read(self, name: str) -> DataFrame:
-        """Current rows of a warehouse table (empty when nothing was ever loaded)."""
-        return self.table(name).read()
+    def read(self, name: str, dates: Iterable[str] | None = None) -> DataFrame:
+        """Current rows of a warehouse table (empty when nothing was ever loaded).
+
+        With ``dates`` (YYYY-MM-DD text) only those dates' data folders are listed and read.
+        """
+        return self.table(name).read(partitions=dates)
 
     def seed(self, name: str, rows: DataFrame) -> int:
         """Start a table from existing rows, such as an export of the current warehouse."""

@@ -88,3 +88,20 @@ def test_a_corrupt_mart_fails_before_any_table_changes(spark, scratch):
     with pytest.raises(Exception):
         publish.publish_from_lake(spark, f"{scratch}/gold", wh, days_frame(spark, ["2024-03-05"]), ["2024-03-05"])
     assert {name: wh.table(name).version() for name in schemas.MART_NAMES} == versions
+
+
+def test_dashboard_day_view_reads_one_date(spark, sf0001, scratch):
+    from clicklake.plans import dashboard
+    from clicklake.sources import tables
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for name, table in schemas.PUBLISHED_TABLES.items():
+        wh.adopt(name, tables.table_path(sf0001, table))
+    date = dashboard.default_date(wh)
+    view = dashboard.day_view(wh, date)
+    kpi = view["kpi_summary"].collect()
+    assert len(kpi) == 1 and str(kpi[0]["date"]) == date
+    assert {str(r["date"]) for r in view["top_products"].collect()} <= {date}
+    full = reports.kpi_summary(*(tables.read_published(spark, sf0001, m) for m in schemas.MART_NAMES))
+    assert tuple(full.where(f"date = '{date}'").first()) == tuple(kpi[0])
+    assert dashboard.history(wh)["available_dates"].count() == tables.read_published(spark, sf0001, "daily_active_users").count()
