@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from clicklake.sources import fs
 PART_COL = "part"
 _VERSION_WIDTH = 20
 _EXTERNAL = "external:"
+# Folder name Spark gives rows whose partition value is NULL.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -125,7 +128,10 @@ class SnapshotTable:
         written = {}
         for name in fs.list_names(self.spark, target, dirs_only=True):
             if name.startswith(f"{PART_COL}="):
-                written[name.split("=", 1)[1]] = f"data/{write_id}/{name}"
+                value = unquote(name.split("=", 1)[1])
+                if value == _NULL_PARTITION:
+                    raise ValueError(f"{self.root}: rows without a partition value cannot be stored")
+                written[value] = f"data/{write_id}/{name}"
         return written
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[str], operation: str = "replace") -> int:
