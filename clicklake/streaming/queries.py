@@ -113,10 +113,12 @@ def mart_table(spark: SparkSession, root: str, schema: T.StructType) -> Snapshot
     return SnapshotTable(spark, root, schema, landing_key())
 
 
-def _upsert_sink(table: SnapshotTable, key: tuple[str, ...], finish=None):
+def _upsert_sink(table: SnapshotTable, key: tuple[str, ...]):
+    """foreachBatch sink: upsert the batch's updated aggregate rows, one commit per batch."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if finish is None else finish(batch)
-        rows = rows.persist()
+        # The batch is read twice (touched days, then the merge): keep it for both.
+        rows = batch.persist()
         try:
             table.upsert(rows, key, operation=f"batch {batch_id}")
         finally:
