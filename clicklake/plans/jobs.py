@@ -187,42 +187,52 @@ def replace_funnel_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- reports over the warehouse -----------------------------------------------------------
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per warehouse date: users, events, purchases, page views, revenue, conversion %."""
     return reports.kpi_summary(*_published(spark, data_dir))
 
 
 def kpi_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per warehouse date with their change against the calendar day before."""
     return reports.kpi_day_over_day(*_published(spark, data_dir))
 
 
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ordered funnel stages per warehouse date, each as a percentage of page views."""
     return reports.funnel_stages(tables.read_published(spark, data_dir, "funnel_metrics"))
 
 
 def device_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's share of its date's page views in the warehouse funnel."""
     return reports.device_share(tables.read_published(spark, data_dir, "funnel_metrics"))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per warehouse date and category, ordered by date and ascending revenue."""
     return reports.category_revenue(tables.read_published(spark, data_dir, "product_sales"))
 
 
 def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded warehouse dates, newest first, the newest marked as the default report date."""
     return reports.available_dates(tables.read_published(spark, data_dir, "daily_active_users"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best products by revenue for every warehouse date."""
     return reports.top_products(tables.read_published(spark, data_dir, "product_sales"), k=10)
 
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users and events over the warehouse history as two series, oldest first."""
     return reports.activity_trend(tables.read_published(spark, data_dir, "daily_active_users"))
 
 
 def activity_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the warehouse activity table in date order."""
     return reports.preview(tables.read_published(spark, data_dir, "daily_active_users"), n=5)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each warehouse table."""
     activity, sales, funnel = _published(spark, data_dir)
     return reports.table_counts(
         {"daily_active_users": activity, "product_sales": sales, "funnel_metrics": funnel}
@@ -238,18 +248,22 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- quality ----------------------------------------------------------------------------------
 def raw_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical landed lines per landing day, every kind of line counted."""
     return quality.raw_line_counts(tables.read_landed_lines(spark, data_dir))
 
 
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows (both ids present) per landing day."""
     return quality.silver_row_counts(tables.read_web_events(spark, data_dir))
 
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention per landing day: silver rows against landed lines, with pass or the reason."""
     return quality.landed_retention_report(tables.read_landed_lines(spark, data_dir))
 
 
 def mart_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every warehouse rule in the three marts built from web_events."""
     built = marts.build_marts(_silver(spark, data_dir))
     out = None
     for name in schemas.MART_NAMES:
@@ -259,26 +273,32 @@ def mart_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day between the first and last landing day: raw, silver and purchase input present?"""
     return quality.empty_input_check(tables.read_web_events(spark, data_dir))
 
 
 def off_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver events whose event date is not their landing day: late, early or without a time."""
     return quality.off_day_events(_silver(spark, data_dir))
 
 
 def landed_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per day by kind (blank, array, object, broken) and the rows they parse into."""
     return quality.landed_line_quality(tables.read_landed_lines(spark, data_dir))
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids on more than one silver row, with copies, distinct payloads and landing days."""
     return quality.duplicate_event_ids(tables.read_web_events(spark, data_dir))
 
 
 def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each exact event type per landing day, with unknown spellings flagged."""
     return quality.event_type_mix(tables.read_web_events(spark, data_dir))
 
 
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought under more than one category on the same event date."""
     return quality.product_category_conflicts(_silver(spark, data_dir))
 
 
@@ -335,30 +355,37 @@ def mart_invariants_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- restatements by event date ------------------------------------------------------------
 def restate_activity_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users by true event date across landing days, with late events counted."""
     return restate.activity_by_event_date(_silver(spark, data_dir))
 
 
 def restate_sales_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sales by true event date across landing days."""
     return restate.sales_by_event_date(_silver(spark, data_dir))
 
 
 def restate_funnel_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device funnel by true event date across landing days."""
     return restate.funnel_by_event_date(_silver(spark, data_dir))
 
 
 def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per event date and category from purchases."""
     return restate.sales_by_category(_silver(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per UTC event date and hour."""
     return restate.hourly_activity(_silver(spark, data_dir))
 
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions and events per session per landing day and event date."""
     return restate.daily_sessions(_silver(spark, data_dir))
 
 
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated sessions per event date over all landing days."""
     return restate.approx_sessions_by_event_date(_silver(spark, data_dir))
 
 
