@@ -155,3 +155,16 @@ def test_command_line_runs_the_daily_job_from_the_raw_lake(spark, scratch, capsy
     assert [r["date"] for r in wh.read("daily_active_users").collect()] == []
     silver = lake.read_partitions(spark, f"{scratch}/lake/silver", schemas.SILVER_SCHEMA).collect()
     assert sorted(r["event_id"] for r in silver) == ["a", "b", "d"]
+
+
+def test_edge_set_a_fails_the_gate(spark):
+    from rows import SET_A
+
+    names = [f.name for f in schemas.RAW_EVENT_SCHEMA.fields]
+    texts = [json.dumps({k: v for k, v in zip(names, r[:9]) if v is not None}) for r in SET_A]
+    texts += ["{broken", ""]  # each landed file ends with a broken and a blank line
+    report = landed_retention_report(_lines(spark, {"2024-03-05": texts})).first()
+    assert (report["bronze_count"], report["silver_count"]) == (11, 7)
+    assert round(report["match_pct"], 2) == 63.64 and report["status"] == "below_threshold"
+    parsed = lake.parse_landed_lines(_lines(spark, {"2024-03-05": texts}))
+    assert parsed.count() == 10
