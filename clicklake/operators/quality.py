@@ -132,36 +132,37 @@ def constraint_violations(mart: DataFrame, table: str) -> DataFrame:
     lengths = schemas.WAREHOUSE_MAX_LENGTHS[table]
     counts = schemas.WAREHOUSE_COUNT_COLUMNS[table]
 
-    # Key multiplicity needs its own grouping; a key of one row contributes 0.
-    dup_rows = (
-        mart.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v"))
-        .select(F.lit("unique_key").alias("rule"), F.lit(",".join(key)).alias("column_name"), F.col("v"))
-    )
-
     checks = []
     for c in cols:
-        checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+        checks.append(("not_null", c, F.col(c).isNull()))
     for c, limit in lengths.items():
-        checks.append(("max_length", c, F.count_if(F.length(F.col(c)) > limit)))
+        checks.append(("max_length", c, F.length(F.col(c)) > limit))
     for c in counts:
-        checks.append(("int32", c, F.count_if(F.col(c) > F.lit(schemas.INT32_MAX))))
-    run_date_off = F.col("date").isNull() | (F.col("date") != landing_date())
-    checks.append(("run_date", "date", F.count_if(run_date_off)))
+        checks.append(("int32", c, F.col(c) > F.lit(schemas.INT32_MAX)))
+    checks.append(("run_date", "date", F.col("date").isNull() | (F.col("date") != landing_date())))
 
-    wide = mart.agg(*[expr.alias(f"v{i}") for i, (_, _, expr) in enumerate(checks)])
-    stacked = wide.select(
+    # One pass: rows group by key (a key of one row adds 0 to the key rule), and every other rule is
+    # counted inside the same groups and summed after.
+    per_key = mart.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)]
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup"),
+        *[F.coalesce(F.sum(f"v{i}"), F.lit(0)).alias(f"v{i}") for i in range(len(checks))],
+    )
+    rules = [(rule, col, f"v{i}") for i, (rule, col, _) in enumerate(checks)]
+    rules.append(("unique_key", ",".join(key), "dup"))
+    stacked = totals.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"v{i}").alias("v"))
-                    for i, (rule, col, _) in enumerate(checks)
+                    F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(v).alias("v"))
+                    for rule, col, v in rules
                 ]
             )
         ).alias("r")
     ).select("r.*")
-    return stacked.unionByName(dup_rows).select(
+    return stacked.select(
         F.lit(table).alias("table_name"), "rule", "column_name", F.col("v").cast("long").alias("violations")
     )
 

@@ -64,19 +64,18 @@ def day_statuses(mart: DataFrame, table: str, days: DataFrame) -> DataFrame:
     # ``days`` is a local list of requested days: Spark knows its exact size and broadcasts it only
     # when it is under the broadcast threshold.
     m = mart.join(days, list(LANDING_COLS), "left_semi")
-    stats = m.groupBy(*LANDING_COLS).agg(
-        F.count_if(is_candidate()).alias("rows"),
-        F.count_if(~is_candidate()).alias("held_back"),
-        F.count_if(is_candidate() & breaks_rules(table)).alias("bad"),
+    # One pass over the mart: count per (landing day, key), then roll the counts up per day; a key
+    # with more than one candidate row breaks the warehouse key.
+    per_key = m.groupBy(*LANDING_COLS, *key).agg(
+        F.count_if(is_candidate()).alias("c"),
+        F.count_if(~is_candidate()).alias("h"),
+        F.count_if(is_candidate() & breaks_rules(table)).alias("b"),
     )
-    dup_days = (
-        m.where(is_candidate())
-        .groupBy(*LANDING_COLS, *key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*LANDING_COLS)
-        .distinct()
-        .withColumn("dup", F.lit(True))
+    stats = per_key.groupBy(*LANDING_COLS).agg(
+        F.sum("c").alias("rows"),
+        F.sum("h").alias("held_back"),
+        F.sum("b").alias("bad"),
+        F.max(F.col("c") > 1).alias("dup"),
     )
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     status = (
@@ -84,16 +83,12 @@ def day_statuses(mart: DataFrame, table: str, days: DataFrame) -> DataFrame:
         .when((F.coalesce(F.col("bad"), F.lit(0)) > 0) | F.coalesce(F.col("dup"), F.lit(False)), F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
-    return (
-        days.join(stats, list(LANDING_COLS), "left")
-        .join(dup_days, list(LANDING_COLS), "left")
-        .select(
-            F.lit(table).alias("table_name"),
-            landing_date().alias("run_date"),
-            rows.alias("rows"),
-            F.coalesce(F.col("held_back"), F.lit(0)).cast("long").alias("held_back"),
-            status.alias("status"),
-        )
+    return days.join(stats, list(LANDING_COLS), "left").select(
+        F.lit(table).alias("table_name"),
+        landing_date().alias("run_date"),
+        rows.alias("rows"),
+        F.coalesce(F.col("held_back"), F.lit(0)).cast("long").alias("held_back"),
+        status.alias("status"),
     )
 
 
