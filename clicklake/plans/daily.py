@@ -178,7 +178,7 @@ def resolve_run_dates(requests: DataFrame, raw: DataFrame) -> DataFrame:
         F.max_by("trigger", F.struct("requested_at", "request_id")).alias("last_trigger"),
     )
     valid = is_iso_date_text("run_date")
-    resolved = grouped.withColumn("run_day", F.when(valid, F.to_date("run_date", "yyyy-MM-dd")))
+    resolved = grouped.withColumn("run_day", F.when(valid, F.try_to_date("run_date", "yyyy-MM-dd")))
     valid_days = resolved.where(F.col("run_day").isNotNull()).select("run_day")
     landed = (
         raw.select(landing_date().alias("run_day"))
