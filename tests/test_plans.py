@@ -58,3 +58,24 @@ def test_preview_is_a_top_n(spark, sf0001):
 def test_no_python_evaluation(spark, sf0001, name):
     p = plan(getattr(jobs, name)(spark, sf0001))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_lake_reads_prune_landing_days(spark, sf0001, scratch):
+    from clicklake import schemas
+    from clicklake.sources import lake
+
+    lake.write_partitions(tables.read_web_events(spark, sf0001), f"{scratch}/bronze")
+    df = lake.read_partitions(spark, f"{scratch}/bronze", schemas.BRONZE_SCHEMA, ["2025-09-03"])
+    p = plan(df)
+    assert "PartitionFilters: [" in p and "2025-09-03" in p.split("PartitionFilters:")[1].split("\n")[0]
+    assert {r["day"] for r in df.select("day").distinct().collect()} == {"03"}
+
+
+def test_mart_scans_read_only_the_day_asked_for(spark, sf0001, scratch):
+    from clicklake import schemas
+    from clicklake.sources import lake
+
+    lake.write_partitions(clean.to_silver(tables.read_web_events(spark, sf0001)), f"{scratch}/silver")
+    silver = lake.read_partitions(spark, f"{scratch}/silver", schemas.SILVER_SCHEMA, ["2025-09-03"])
+    p = plan(marts.product_sales(silver))
+    assert "PartitionFilters: [" in p and "EqualTo(event_type,purchase)" in p
