@@ -226,3 +226,16 @@ def test_bounded_state_drops_rows_for_days_past_retention(spark, scratch):
     sq.stream_active_users(clean.to_silver(stream), table, f"{scratch}/ck", retain_days=1)
     got = {r["day"]: (r["unique_users"], r["total_events"]) for r in table.read().collect()}
     assert got == {"05": (2, 2), "08": (2, 2)}
+
+
+def test_replayed_batch_adds_no_rows_to_a_file_sink(spark, landing, scratch):
+    raw, wave1, wave2, base = landing
+    source, add_rest = _feed(base, wave1, wave2)
+    add_rest()
+    out, ck = f"{scratch}/silver", f"{scratch}/ck"
+    sq.stream_clean(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=5), out, ck)
+    before = spark.read.schema(schemas.SILVER_SCHEMA).parquet(out).count()
+    _drop_last_commit(ck)
+    sq.stream_clean(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=5), out, ck)
+    after = spark.read.schema(schemas.SILVER_SCHEMA).parquet(out).count()
+    assert after == before == clean.to_silver(raw).count()
