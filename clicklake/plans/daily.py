@@ -47,8 +47,11 @@ def _day_text(row) -> str:
 
 
 def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, empty_days: Iterable[str] = ()) -> None:
-    """Write silver partitioned by landing day; requested days that came out empty are cleared."""
-    lake.write_partitions(silver, silver_root)
+    """Write silver partitioned by landing day; requested days that came out empty are cleared.
+
+    Silver is row-level and its input is clustered by landing day, so it is written without a shuffle.
+    """
+    lake.write_partitions(silver, silver_root, rebalance=False)
     lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, empty_days)
 
 
@@ -133,7 +136,7 @@ def daily_run(
             "report": lambda: landed_retention_report(lines, days_frame(spark, days), threshold)
             .orderBy(*LANDING_COLS)
             .collect(),
-            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root),
+            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root, rebalance=False),
         }
     )
     report = done["report"]

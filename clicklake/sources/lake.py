@@ -51,23 +51,36 @@ def partition_path(root: str, day: str) -> str:
 
 
 # ----- writers -------------------------------------------------------------------------------
-def _writer(df: DataFrame):
-    # Cluster rows by landing day so each day gets few, large files. The rebalance hint lets adaptive
-    # execution split a day holding a large share of the rows across several tasks instead of one.
+def _writer(df: DataFrame, rebalance: bool):
+    if rebalance:
+        # Cluster rows by landing day so each day gets few, large files. The rebalance hint lets
+        # adaptive execution split a day holding a large share of the rows across several tasks.
+        df = df.hint("rebalance", *schemas.LANDING_COLS)
     return (
-        df.hint("rebalance", *schemas.LANDING_COLS)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.LANDING_COLS)
     )
 
 
-def write_partitions(df: DataFrame, root: str) -> None:
-    """Write day-partitioned Parquet, replacing the landing days present in ``df`` only."""
-    _writer(df).parquet(root)
+def write_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
+    """Write day-partitioned Parquet, replacing the landing days present in ``df`` only.
+
+    ``rebalance`` shuffles rows by landing day first. That suits aggregates (small, and spread over
+    all days by their own shuffle); row-level layers read from day-partitioned input are already
+    clustered by day, and for them a shuffle of every row would cost more than the files it saves.
+    """
+    _writer(df, rebalance).parquet(root)
 
 
-def write_days(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, days: Iterable[str]) -> list[str]:
+def write_days(
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    schema: T.StructType,
+    days: Iterable[str],
+    rebalance: bool = True,
+) -> list[str]:
     """Write day-partitioned Parquet for exactly the requested landing days.
 
     Requested days with rows are replaced by them; requested days without rows are cleared, so a
@@ -80,7 +93,7 @@ def write_days(spark: SparkSession, df: DataFrame, root: str, schema: T.StructTy
     present = {
         f"{r['year']}-{r['month']}-{r['day']}" for r in scoped.select(*schemas.LANDING_COLS).distinct().collect()
     }
-    write_partitions(scoped, root)
+    write_partitions(scoped, root, rebalance)
     empty = [d for d in days if d not in present]
     clear_partitions(spark, root, schema, empty)
     return empty
@@ -112,7 +125,7 @@ def write_bronze(df: DataFrame, root: str) -> None:
     the ``NaN`` token, which the reader accepts.
     """
     cols = [*schemas.EVENT_FIELDS, *schemas.LANDING_COLS]
-    _writer(df.select(*cols)).option("ignoreNullFields", "true").json(root)
+    _writer(df.select(*cols), rebalance=False).option("ignoreNullFields", "true").json(root)
 
 
 def read_bronze(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
