@@ -49,9 +49,10 @@ def _day_text(row) -> str:
 def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, empty_days: Iterable[str] = ()) -> None:
     """Write silver partitioned by landing day; requested days that came out empty are cleared.
 
-    Silver is row-level and its input is clustered by landing day, so it is written without a shuffle.
+    Silver is row-level and its input is clustered by landing day, so it is written without a shuffle
+    unless the input is too coarse to keep the cluster busy.
     """
-    lake.write_partitions(silver, silver_root, rebalance=False)
+    lake.write_partitions(silver, silver_root, rebalance=lake.ROW_LEVEL)
     lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, empty_days)
 
 
@@ -136,7 +137,7 @@ def daily_run(
             "report": lambda: landed_retention_report(lines, days_frame(spark, days), threshold)
             .orderBy(*LANDING_COLS)
             .collect(),
-            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root, rebalance=False),
+            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root, rebalance=lake.ROW_LEVEL),
         }
     )
     report = done["report"]

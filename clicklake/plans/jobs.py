@@ -80,7 +80,7 @@ def dropped_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of the raw rows cleaning drops, written by landing day and read back."""
     root = f"{new_run_folder(spark, 'dropped_event_rows')}/quarantine"
     dropped = clean.dropped_event_rows(tables.read_web_events(spark, data_dir))
-    lake.write_partitions(dropped, root, rebalance=False)
+    lake.write_partitions(dropped, root, rebalance=lake.ROW_LEVEL)
     schema = _quarantine_schema()
     return _ordered(lake.read_partitions(spark, root, schema), schema)
 

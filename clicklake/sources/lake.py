@@ -51,7 +51,17 @@ def partition_path(root: str, day: str) -> str:
 
 
 # ----- writers -------------------------------------------------------------------------------
-def _writer(df: DataFrame, rebalance: bool):
+ROW_LEVEL = None  # rebalance setting for row-level layers: shuffle only a too-coarse input
+
+
+def _is_coarse(df: DataFrame) -> bool:
+    """Whether the plan has fewer partitions than the cluster has task slots (a small input)."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def _writer(df: DataFrame, rebalance: bool | None):
+    if rebalance is None:
+        rebalance = _is_coarse(df)
     if rebalance:
         # Cluster rows by landing day so each day gets few, large files. The rebalance hint lets
         # adaptive execution split a day holding a large share of the rows across several tasks.
@@ -63,12 +73,14 @@ def _writer(df: DataFrame, rebalance: bool):
     )
 
 
-def write_partitions(df: DataFrame, root: str, rebalance: bool = True) -> None:
+def write_partitions(df: DataFrame, root: str, rebalance: bool | None = True) -> None:
     """Write day-partitioned Parquet, replacing the landing days present in ``df`` only.
 
-    ``rebalance`` shuffles rows by landing day first. That suits aggregates (small, and spread over
-    all days by their own shuffle); row-level layers read from day-partitioned input are already
-    clustered by day, and for them a shuffle of every row would cost more than the files it saves.
+    ``rebalance=True`` shuffles rows by landing day first, which suits aggregates (small, and spread
+    over all days by their own shuffle). Row-level layers pass ``ROW_LEVEL``: read from
+    day-partitioned input they are already clustered by day, and a shuffle of every row would cost
+    more than the files it saves, so they are shuffled only when the input has fewer partitions than
+    the cluster has task slots (a small input that would otherwise be written by a few tasks).
     """
     _writer(df, rebalance).parquet(root)
 
@@ -79,7 +91,7 @@ def write_days(
     root: str,
     schema: T.StructType,
     days: Iterable[str],
-    rebalance: bool = True,
+    rebalance: bool | None = True,
 ) -> list[str]:
     """Write day-partitioned Parquet for exactly the requested landing days.
 
@@ -125,7 +137,7 @@ def write_bronze(df: DataFrame, root: str) -> None:
     the ``NaN`` token, which the reader accepts.
     """
     cols = [*schemas.EVENT_FIELDS, *schemas.LANDING_COLS]
-    _writer(df.select(*cols), rebalance=False).option("ignoreNullFields", "true").json(root)
+    _writer(df.select(*cols), ROW_LEVEL).option("ignoreNullFields", "true").json(root)
 
 
 def read_bronze(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
