@@ -66,10 +66,13 @@ def retention_report(
     ``days`` lists the requested landing days (default: every day with lines). A requested day
     without lines is reported as 'bronze_empty', never passed silently. Exactly ``min_pct`` passes.
     """
-    requested = days if days is not None else present_days(bronze_counts)
-    joined = requested.join(bronze_counts, list(LANDING_COLS), "left").join(
-        silver_counts, list(LANDING_COLS), "left"
-    )
+    per_day = bronze_counts.join(silver_counts, list(LANDING_COLS), "full_outer")
+    return _retention(per_day, days, min_pct)
+
+
+def _retention(per_day: DataFrame, days: DataFrame | None, min_pct: float) -> DataFrame:
+    """Status per day from one frame holding both counts per landing day."""
+    joined = per_day if days is None else days.join(per_day, list(LANDING_COLS), "left")
     bronze = F.coalesce(F.col("bronze_count"), F.lit(0)).cast("long")
     silver = F.coalesce(F.col("silver_count"), F.lit(0)).cast("long")
     pct = F.when(bronze > 0, silver.cast("double") * F.lit(100.0) / bronze.cast("double"))
@@ -93,7 +96,8 @@ def landed_retention_report(
 ) -> DataFrame:
     """Retention of landed lines: lines per day against the silver rows parsed from them.
 
-    Only the two id fields are parsed, which is all the count needs.
+    One pass over the lines: both counts come from the same aggregation, and only the two id fields
+    are parsed, which is all the count needs.
     """
     per_day = lines.groupBy(*LANDING_COLS).agg(
         F.count(F.lit(1)).alias("bronze_count"),
@@ -101,12 +105,7 @@ def landed_retention_report(
         .cast("long")
         .alias("silver_count"),
     )
-    return retention_report(
-        per_day.select(*LANDING_COLS, "bronze_count"),
-        per_day.where(F.col("silver_count") > 0).select(*LANDING_COLS, "silver_count"),
-        days,
-        min_pct,
-    )
+    return _retention(per_day, days, min_pct)
 
 
 def assert_retention(report: DataFrame) -> list:
