@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklake import schemas
@@ -174,21 +174,26 @@ def has_rows(df: DataFrame) -> bool:
 
 def day_range(raw: DataFrame) -> DataFrame:
     """Every calendar day from the earliest to the latest landing day present, inclusive."""
-    bounds = raw.agg(F.min(landing_date()).alias("lo"), F.max(landing_date()).alias("hi"))
+    return _day_range_of(raw.select(landing_date().alias("run_date")))
+
+
+def _day_range_of(dated: DataFrame) -> DataFrame:
+    bounds = dated.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("run_date")).where(F.col("run_date").isNotNull())
 
 
 def empty_input_check(raw: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per requested day: are there raw rows, silver rows and silver purchases?
 
-    ``days`` has one ``run_date`` column (default: every day between the first and last landing day).
+    ``days`` has one ``run_date`` column (default: every day between the first and last landing day,
+    taken from the same per-day counts, so the input is read once).
     """
-    requested = days if days is not None else day_range(raw)
     flags = raw.groupBy(landing_date().alias("run_date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(has_ids()).alias("s"),
         F.count_if(has_ids() & is_type(PURCHASE)).alias("p"),
     )
+    requested = days if days is not None else _day_range_of(flags)
     return requested.join(flags, "run_date", "left").select(
         "run_date",
         (F.coalesce(F.col("n"), F.lit(0)) > 0).alias("has_bronze"),
@@ -267,13 +272,14 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
 def event_type_mix(raw: DataFrame) -> DataFrame:
     """Share of each exact event type per landing day in silver; unknown spellings stand out."""
     per_type = raw.where(has_ids()).groupBy(*LANDING_COLS, "event_type").agg(F.count(F.lit(1)).alias("events"))
-    per_day = per_type.groupBy(*LANDING_COLS).agg(F.sum("events").alias("day_events"))
+    # A day's total over its few type rows: a window over the aggregated rows, no second scan.
+    day_events = F.sum("events").over(Window.partitionBy(*LANDING_COLS))
     known = F.coalesce(F.col("event_type").isin(*KNOWN_EVENT_TYPES), F.lit(False))
-    return per_type.join(per_day, list(LANDING_COLS)).select(
+    return per_type.select(
         *LANDING_COLS,
         "event_type",
         "events",
-        (F.col("events") * F.lit(100.0) / F.col("day_events")).alias("share_pct"),
+        (F.col("events") * F.lit(100.0) / day_events).alias("share_pct"),
         known.alias("known"),
     )
 
