@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 R = TypeVar("R")
 
@@ -20,6 +21,9 @@ def run_all(tasks: dict[str, Callable[[], R]], max_workers: int = 3) -> dict[str
     """Run each task in its own driver thread; return results by name, re-raising the first error."""
     if len(tasks) <= 1:
         return {name: fn() for name, fn in tasks.items()}
+    session = SparkSession.getActiveSession()
+    # Threads inherit the caller's local properties (job group, scheduler pool) and session tags.
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(fn)) for name, fn in tasks.items()}
+        futures = {name: pool.submit(wrap(fn)) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
