@@ -302,3 +302,55 @@ def product_category_conflicts(silver: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("category")).alias("categories"), F.sum("n").cast("long").alias("purchases"))
         .where(F.size("categories") > 1)
     )
+
+
+def mart_invariants(silver: DataFrame, built: dict[str, DataFrame]) -> DataFrame:
+    """Per landing day with silver rows: do the three marts agree with silver and with each other?
+
+    ``built`` holds the marts as built (or as read back from the lake). Silver rows must equal the
+    activity events, purchase rows the units sold and the funnel purchases, and revenue summed per
+    product must equal revenue summed per category first (within 1e-9 relative).
+    """
+    keys = list(LANDING_COLS)
+    base = silver.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(is_type(PURCHASE)).alias("purchase_rows"),
+    )
+    dau = built["daily_active_users"].groupBy(*keys).agg(F.sum("total_events").alias("dau_events"))
+    sales = built["product_sales"]
+    sales_sum = sales.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"))
+    by_cat = (
+        sales.groupBy(*keys, "category")
+        .agg(F.sum("revenue").alias("r"))
+        .groupBy(*keys)
+        .agg(F.sum("r").alias("category_revenue"))
+    )
+    funnel = built["funnel_metrics"].groupBy(*keys).agg(F.sum("purchases").alias("funnel_purchases"))
+    df = base.join(dau, keys, "left").join(sales_sum, keys, "left").join(by_cat, keys, "left").join(funnel, keys, "left")
+
+    def count(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    def amount(c: str):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    close = F.abs(amount("revenue") - amount("category_revenue")) <= F.lit(1e-9) * F.greatest(
+        F.abs(amount("revenue")), F.abs(amount("category_revenue"))
+    )
+    ok = (
+        (count("silver_rows") == count("dau_events"))
+        & (count("purchase_rows") == count("units_sold"))
+        & (count("units_sold") == count("funnel_purchases"))
+        & close
+    )
+    return df.select(
+        *keys,
+        count("silver_rows").alias("silver_rows"),
+        count("dau_events").alias("dau_events"),
+        count("purchase_rows").alias("purchase_rows"),
+        count("units_sold").alias("units_sold"),
+        count("funnel_purchases").alias("funnel_purchases"),
+        amount("revenue").alias("revenue"),
+        amount("category_revenue").alias("category_revenue"),
+        ok.alias("ok"),
+    )

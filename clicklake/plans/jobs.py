@@ -305,52 +305,7 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_invariants_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: the marts agree with silver and with each other."""
     silver = _silver(spark, data_dir)
-    built = marts.build_marts(silver)
-    base = silver.groupBy(*LANDING_COLS).agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchase_rows"),
-    )
-    dau = built["daily_active_users"].groupBy(*LANDING_COLS).agg(F.sum("total_events").alias("dau_events"))
-    sales = built["product_sales"]
-    sales_sum = sales.groupBy(*LANDING_COLS).agg(
-        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
-    )
-    by_cat = (
-        sales.groupBy(*LANDING_COLS, "category")
-        .agg(F.sum("revenue").alias("r"))
-        .groupBy(*LANDING_COLS)
-        .agg(F.sum("r").alias("category_revenue"))
-    )
-    funnel = built["funnel_metrics"].groupBy(*LANDING_COLS).agg(F.sum("purchases").alias("funnel_purchases"))
-    keys = list(LANDING_COLS)
-    df = base.join(dau, keys, "left").join(sales_sum, keys, "left").join(by_cat, keys, "left").join(funnel, keys, "left")
-
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-    def r(c: str):
-        return F.coalesce(F.col(c), F.lit(0.0))
-
-    rev_ok = F.abs(r("revenue") - r("category_revenue")) <= F.lit(1e-9) * F.greatest(
-        F.abs(r("revenue")), F.abs(r("category_revenue")), F.lit(1e-300)
-    )
-    ok = (
-        (z("silver_rows") == z("dau_events"))
-        & (z("purchase_rows") == z("units_sold"))
-        & (z("units_sold") == z("funnel_purchases"))
-        & (rev_ok | ((r("revenue") == 0) & (r("category_revenue") == 0)))
-    )
-    return df.select(
-        *LANDING_COLS,
-        z("silver_rows").alias("silver_rows"),
-        z("dau_events").alias("dau_events"),
-        z("purchase_rows").alias("purchase_rows"),
-        z("units_sold").alias("units_sold"),
-        z("funnel_purchases").alias("funnel_purchases"),
-        r("revenue").alias("revenue"),
-        r("category_revenue").alias("category_revenue"),
-        ok.alias("ok"),
-    )
+    return quality.mart_invariants(silver, marts.build_marts(silver))
 
 
 # ----- restatements by event date ------------------------------------------------------------
