@@ -328,3 +328,16 @@ SELECT r.year, r.month, r.day, CAST(rank AS INTEGER) AS rank, user_id, CAST(even
        100.0 * events / d.n AS share_pct, CAST(addresses AS BIGINT) AS addresses
 FROM r JOIN d USING (year, month, day) WHERE rank <= 10
 """
+
+REPEAT_BUYERS = SILVER_CTE + """
+, bought AS (
+  SELECT user_id, date, count(*) AS purchases FROM silver
+  WHERE event_type = 'purchase' AND date IS NOT NULL GROUP BY user_id, date
+),
+firsts AS (SELECT user_id, min(date) AS first_date FROM bought GROUP BY user_id)
+SELECT date, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE first_date < date) AS BIGINT) AS repeat_buyers,
+       CAST(sum(purchases) AS BIGINT) AS purchases,
+       100.0 * count(*) FILTER (WHERE first_date < date) / count(*) AS repeat_pct
+FROM bought JOIN firsts USING (user_id) GROUP BY date
+"""

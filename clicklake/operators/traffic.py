@@ -52,3 +52,30 @@ def top_active_users(silver: DataFrame, k: int = 10) -> DataFrame:
         ratio_or_zero("events", "day_events", 100.0).alias("share_pct"),
         F.col("addresses").cast("long"),
     )
+
+
+def repeat_buyers(silver: DataFrame) -> DataFrame:
+    """Buyers per event date, and how many of them had already bought on an earlier date.
+
+    Purchases first collapse to one row per (user, date); each user's first purchase date comes from
+    those rows, and joining the two on user keeps every row of a busy buyer on one key of a small,
+    already aggregated table. Rows without a readable time are left out.
+    """
+    bought = (
+        silver.where(is_type(PURCHASE))
+        .select("user_id", utc_date("timestamp").alias("date"))
+        .where(F.col("date").isNotNull())
+        .groupBy("user_id", "date")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    first = bought.groupBy("user_id").agg(F.min("date").alias("first_date"))
+    return (
+        bought.join(first, "user_id")
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("first_date") < F.col("date")).alias("repeat_buyers"),
+            F.sum("purchases").cast("long").alias("purchases"),
+        )
+        .withColumn("repeat_pct", ratio_or_zero("repeat_buyers", "buyers", 100.0))
+    )

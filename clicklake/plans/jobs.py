@@ -353,3 +353,8 @@ def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest users per landing day, with their share of events and distinct addresses."""
     return traffic.top_active_users(_silver(spark, data_dir), k=10)
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per event date and the share who had bought on an earlier date."""
+    return traffic.repeat_buyers(_silver(spark, data_dir))
