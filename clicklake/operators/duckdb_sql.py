@@ -341,3 +341,14 @@ SELECT date, CAST(count(*) AS BIGINT) AS buyers,
        100.0 * count(*) FILTER (WHERE first_date < date) / count(*) AS repeat_pct
 FROM bought JOIN firsts USING (user_id) GROUP BY date
 """
+
+CATEGORY_SHARE_BY_DEVICE = SILVER_CTE + """
+, c AS (
+  SELECT date, device, category, count(*) AS units_sold, sum(price) AS revenue
+  FROM silver WHERE event_type = 'purchase' GROUP BY date, device, category
+)
+SELECT date, device, category, CAST(units_sold AS BIGINT) AS units_sold, CAST(revenue AS DOUBLE) AS revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY date, device) <> 0
+            THEN 100.0 * revenue / sum(revenue) OVER (PARTITION BY date, device) ELSE 0.0 END AS share_pct
+FROM c
+"""

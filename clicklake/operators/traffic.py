@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklake.functions import PURCHASE, is_type, ratio_or_zero, utc_date
+from clicklake.functions import PURCHASE, is_type, ratio_or_zero, revenue_sum, utc_date
 from clicklake.schemas import LANDING_COLS
 
 
@@ -79,3 +79,26 @@ def repeat_buyers(silver: DataFrame) -> DataFrame:
         )
         .withColumn("repeat_pct", ratio_or_zero("repeat_buyers", "buyers", 100.0))
     )
+
+
+def category_share_by_device(silver: DataFrame) -> DataFrame:
+    """Revenue per event date, device and category, with the category's share of that device's revenue.
+
+    One aggregation over purchases; the device totals come from a window over the few aggregated
+    category rows of each (date, device). A NULL device and a NULL date are groups of their own.
+    """
+    per_cat = (
+        silver.where(is_type(PURCHASE))
+        .select(utc_date("timestamp").alias("date"), "device", "category", "price")
+        .groupBy("date", "device", "category")
+        .agg(F.count(F.lit(1)).alias("units_sold"), revenue_sum("price").alias("revenue"))
+    )
+    device_revenue = F.sum("revenue").over(Window.partitionBy("date", "device"))
+    return per_cat.select(
+        "date",
+        "device",
+        "category",
+        F.col("units_sold").cast("long"),
+        "revenue",
+        ratio_or_zero(F.col("revenue"), device_revenue, 100.0).alias("share_pct"),
+    )

@@ -358,3 +358,8 @@ def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers per event date and the share who had bought on an earlier date."""
     return traffic.repeat_buyers(_silver(spark, data_dir))
+
+
+def category_share_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per event date, device and category, with its share of the device's revenue."""
+    return traffic.category_share_by_device(_silver(spark, data_dir))
