@@ -116,7 +116,7 @@ def posterior_labels(fires: np.ndarray, toxic: np.ndarray, turns: int = 30) -> n
     for _ in range(turns):
         rates = [(w @ fires + s * 0.5) / (w.sum() + 1) for w, s in ((belief, 0.1), (1 - belief, 0.02))]
         rest = fires - np.outer(belief, rates[0]) - np.outer(1 - belief, rates[1])
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
+        spread = np.sqrt((rest**2).mean(axis=0) + 0.02)  # voters that never err have hardly any rest to compare
         shared = np.abs((rest / spread).T @ (rest / spread)) / len(rest)
         np.fill_diagonal(shared, 0)
         independence = 1 / (1 + np.where(shared > 0.6, shared, 0).sum(axis=0))
