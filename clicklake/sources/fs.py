@@ -6,6 +6,9 @@ reading it back. Data always moves through Spark readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,22 +33,42 @@ def list_names(spark: SparkSession, p: str, dirs_only: bool = False) -> list[str
 def create_new(spark: SparkSession, p: str, text: str) -> bool:
     """Create a file holding ``text`` only if it does not exist yet; False when it already did.
 
-    Creation without overwrite is the single atomic step a commit relies on.
+    The text is written under another name first. Renaming it without overwriting is the single atomic
+    step a commit relies on: a stop before it leaves no file of the final name, and readers never see
+    a part of one.
     """
     jpath, fs = _path(spark, p)
-    try:
-        out = fs.create(jpath, False)
-    except Exception as exc:
-        if "FileAlreadyExists" in type(exc).__name__ or "already exists" in str(exc):
-            return False
-        raise
+    if fs.exists(jpath):
+        return False
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{jpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    try:
+        _rename_new(spark, unfinished, jpath)
+    except Py4JJavaError as exc:
+        if "FileAlreadyExists" not in exc.java_exception.getClass().getName():
+            raise
+        fs.delete(unfinished, False)
+        return False
     return True
 
 
+def _rename_new(spark: SparkSession, source, target) -> None:
+    """Rename a file; fails if the target exists."""
+    jvm = spark._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    context.rename(source, target, options)
+
+
+def is_folder(spark: SparkSession, p: str) -> bool:
+    jpath, fs = _path(spark, p)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def read_text(spark: SparkSession, p: str) -> str:
     jpath, fs = _path(spark, p)
     stream = fs.open(jpath)
