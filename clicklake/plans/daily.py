@@ -23,10 +23,12 @@ from clicklake.operators.clean import to_silver
 from clicklake.operators.quality import (
     RETENTION_MIN_PCT,
     days_frame,
-    landed_retention_report,
+    partition_row_counts,
+    raw_line_counts,
+    retention_report,
 )
 from clicklake.schemas import LANDING_COLS
-from clicklake.sources import lake
+from clicklake.sources import fs, lake
 from clicklake.sources.warehouse import Warehouse
 from clicklake.plans.concurrent import run_all
 from clicklake.plans.publish import publish_marts
@@ -52,7 +54,7 @@ def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, empty
     Silver is row-level and its input is clustered by landing day, so it is written without a shuffle
     unless the input is too coarse to keep the cluster busy.
     """
-    lake.write_partitions(silver, silver_root, rebalance=lake.ROW_LEVEL)
+    lake.write_partitions(silver, silver_root)
     lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, empty_days)
 
 
@@ -118,8 +120,8 @@ def daily_run(
 ) -> DataFrame:
     """The whole daily job for landing days: parse lines, clean, check retention, build and publish.
 
-    1. Retention per requested day (lines against silver rows parsed from them).
-    2. Silver is written for every requested day (days without silver rows are cleared).
+    1. Silver is written for every requested day (days without silver rows are cleared).
+    2. Retention per requested day: landed lines against the silver rows that were written.
     3. Gold is built and written for passing days only, from the silver just written.
     4. Passing days are published, each table replaced in one atomic commit.
     Failing days write no gold and change no warehouse row. Returns one row per requested day.
@@ -131,19 +133,12 @@ def daily_run(
     silver_root, gold_root = f"{lake_root}/silver", f"{lake_root}/gold"
     parsed = lake.parse_landed_lines(lines).drop("file_name", "line_no")
 
-    # The gate's counts and the silver write read the same lines independently: run them side by side.
-    done = run_all(
-        {
-            "report": lambda: landed_retention_report(lines, days_frame(spark, days), threshold)
-            .orderBy(*LANDING_COLS)
-            .collect(),
-            "silver": lambda: lake.write_partitions(to_silver(parsed), silver_root, rebalance=lake.ROW_LEVEL),
-        }
-    )
-    report = done["report"]
-    # Requested days without silver rows were not touched by the write: clear what they held.
-    empty = [_day_text(r) for r in report if r["silver_count"] == 0]
-    lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, empty)
+    # An earlier run's silver would count as this run's on days that come out empty now.
+    stale = [d for d in days if fs.exists(spark, lake.partition_path(silver_root, d))]
+    lake.clear_partitions(spark, silver_root, schemas.SILVER_SCHEMA, stale)
+    lake.write_partitions(to_silver(parsed), silver_root)
+    written = partition_row_counts(lake.read_partitions(spark, silver_root, schemas.SILVER_SCHEMA, days))
+    report = retention_report(raw_line_counts(lines), written, days_frame(spark, days), threshold).orderBy(*LANDING_COLS).collect()
 
     ok_days = [_day_text(r) for r in report if r["status"] == "ok"]
     if ok_days:

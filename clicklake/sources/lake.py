@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklake import schemas
+from clicklake.sources import fs
 
 
 # ----- landing days --------------------------------------------------------------------------
@@ -51,38 +52,20 @@ def partition_path(root: str, day: str) -> str:
 
 
 # ----- writers -------------------------------------------------------------------------------
-ROW_LEVEL = None  # rebalance setting for row-level layers: shuffle only a too-coarse input
-
-
-def _is_coarse(df: DataFrame) -> bool:
-    """Whether the plan has fewer partitions than the cluster has task slots (a small input)."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def _writer(df: DataFrame, rebalance: bool | None):
-    if rebalance is None:
-        rebalance = _is_coarse(df)
-    if rebalance:
-        # Cluster rows by landing day so each day gets few, large files. The rebalance hint lets
-        # adaptive execution split a day holding a large share of the rows across several tasks.
-        df = df.hint("rebalance", *schemas.LANDING_COLS)
+def _writer(df: DataFrame):
+    # Cluster rows by landing day so each day gets few, large files. The rebalance hint lets
+    # adaptive execution split a day holding a large share of the rows across several tasks.
     return (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *schemas.LANDING_COLS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.LANDING_COLS)
     )
 
 
-def write_partitions(df: DataFrame, root: str, rebalance: bool | None = True) -> None:
-    """Write day-partitioned Parquet, replacing the landing days present in ``df`` only.
-
-    ``rebalance=True`` shuffles rows by landing day first, which suits aggregates (small, and spread
-    over all days by their own shuffle). Row-level layers pass ``ROW_LEVEL``: read from
-    day-partitioned input they are already clustered by day, and a shuffle of every row would cost
-    more than the files it saves, so they are shuffled only when the input has fewer partitions than
-    the cluster has task slots (a small input that would otherwise be written by a few tasks).
-    """
-    _writer(df, rebalance).parquet(root)
+def write_partitions(df: DataFrame, root: str) -> None:
+    """Write day-partitioned Parquet, replacing the landing days present in ``df`` only."""
+    _writer(df).parquet(root)
 
 
 def write_days(
@@ -91,7 +74,6 @@ def write_days(
     root: str,
     schema: T.StructType,
     days: Iterable[str],
-    rebalance: bool | None = True,
 ) -> list[str]:
     """Write day-partitioned Parquet for exactly the requested landing days.
 
@@ -105,7 +87,7 @@ def write_days(
     present = {
         f"{r['year']}-{r['month']}-{r['day']}" for r in scoped.select(*schemas.LANDING_COLS).distinct().collect()
     }
-    write_partitions(scoped, root, rebalance)
+    write_partitions(scoped, root)
     empty = [d for d in days if d not in present]
     clear_partitions(spark, root, schema, empty)
     return empty
@@ -127,7 +109,20 @@ def read_partitions(
     spark: SparkSession, root: str, schema: T.StructType, days: Iterable[str] | None = None
 ) -> DataFrame:
     """Read day-partitioned Parquet with a declared schema, optionally only some landing days."""
-    return on_days(spark.read.schema(schema).parquet(root), days)
+    return _read_days(spark, "parquet", root, schema, days)
+
+
+def _read_days(
+    spark: SparkSession, kind: str, root: str, schema: T.StructType, days: Iterable[str] | None
+) -> DataFrame:
+    """Only the wanted days' folders are listed; a day without a folder has no rows."""
+    reader = spark.read.format(kind).schema(schema)
+    if days is None:
+        return reader.load(root)
+    paths = [p for p in (partition_path(root, d) for d in sorted(set(days))) if fs.exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return reader.option("basePath", root).load(paths)
 
 
 def write_bronze(df: DataFrame, root: str) -> None:
@@ -137,7 +132,7 @@ def write_bronze(df: DataFrame, root: str) -> None:
     the ``NaN`` token, which the reader accepts.
     """
     cols = [*schemas.EVENT_FIELDS, *schemas.LANDING_COLS]
-    _writer(df.select(*cols), ROW_LEVEL).option("ignoreNullFields", "true").json(root)
+    _writer(df.select(*cols)).option("ignoreNullFields", "true").json(root)
 
 
 def read_bronze(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
@@ -145,13 +140,13 @@ def read_bronze(spark: SparkSession, root: str, days: Iterable[str] | None = Non
 
     A broken line becomes an all-NULL row, unknown fields are ignored and blank lines give no row.
     """
-    return on_days(spark.read.schema(schemas.BRONZE_SCHEMA).json(root), days)
+    return _read_days(spark, "json", root, schemas.BRONZE_SCHEMA, days)
 
 
 def read_raw_lines(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """Physical lines of the landed raw files with their landing day (every kind of line)."""
     schema = T.StructType([T.StructField("value", T.StringType(), True)] + schemas.LANDING_SCHEMA.fields)
-    return on_days(spark.read.schema(schema).text(root), days)
+    return _read_days(spark, "text", root, schema, days)
 
 
 def object_store_options(endpoint: str, access_key: str, secret_key: str, ssl: bool = True) -> dict[str, str]:
@@ -177,28 +172,46 @@ _BLANK = r"^\s*$"
 _ID_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("user_id", T.StringType())])
 
 
-def _is_array_line(s: Column) -> Column:
-    return F.ltrim(s).startswith("[") & F.from_json(s, T.ArrayType(_ID_SCHEMA)).isNotNull()
+# Quoted keys and values only; a line must hold exactly one JSON value.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
-def parsed_ids(line: str | Column = "line") -> Column:
-    """(event_id, user_id) of every row the line parses into, as an array; see :func:`parsed_events`."""
+def _parsed(line: str | Column, element: T.StructType) -> tuple[Column, Column, Column]:
+    """(blank, rows of an array line, row of an object line); the last two are NULL where it is neither.
+
+    The line is parsed as the only element of an array, so text after its value makes it a broken line.
+    """
     s = F.col(line) if isinstance(line, str) else line
-    all_null = F.struct(F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("user_id"))
+    alone = F.concat(F.lit("["), s, F.lit("]"))
+    arrays = F.from_json(alone, T.ArrayType(T.ArrayType(element)), _STRICT)
+    objects = F.from_json(alone, T.ArrayType(element), _STRICT)
+    as_array = F.when(s.rlike(r"^\s*\[") & (F.size(arrays) == 1), F.element_at(arrays, 1))
+    as_object = F.when(s.rlike(r"^\s*\{") & (F.size(objects) == 1), F.element_at(objects, 1))
+    return s.rlike(_BLANK), as_array, as_object
+
+
+def _rows(line: str | Column, element: T.StructType) -> Column:
+    blank, as_array, as_object = _parsed(line, element)
+    all_null = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in element.fields])
     return (
-        F.when(s.rlike(_BLANK), F.array().cast(T.ArrayType(_ID_SCHEMA)))
-        .when(_is_array_line(s), F.from_json(s, T.ArrayType(_ID_SCHEMA)))
-        .otherwise(F.array(F.coalesce(F.from_json(s, _ID_SCHEMA), all_null)))
+        F.when(blank, F.array().cast(T.ArrayType(element)))
+        .when(as_array.isNotNull(), as_array)
+        .otherwise(F.array(F.coalesce(as_object, all_null)))
     )
 
 
+def parsed_ids(line: str | Column = "line") -> Column:
+    """(event_id, user_id) of every row the line parses into, as an array; see :func:`parsed_events`."""
+    return _rows(line, _ID_SCHEMA)
+
+
 def line_kind(line: str | Column = "line") -> Column:
     """Kind of a landed line: 'blank', 'array' (a JSON array of objects), 'object' or 'broken'."""
-    s = F.col(line) if isinstance(line, str) else line
+    blank, as_array, as_object = _parsed(line, _ID_SCHEMA)
     return (
-        F.when(s.rlike(_BLANK), F.lit("blank"))
-        .when(_is_array_line(s), F.lit("array"))
-        .when(F.json_object_keys(s).isNotNull(), F.lit("object"))
+        F.when(blank, F.lit("blank"))
+        .when(as_array.isNotNull(), F.lit("array"))
+        .when(as_object.isNotNull(), F.lit("object"))
         .otherwise(F.lit("broken"))
     )
 
@@ -208,17 +221,15 @@ def parsed_events(line: str | Column = "line") -> Column:
 
     One struct for an object line, one per element for an array of objects, an all-NULL struct for a
     broken line and none for a blank line. Unknown keys are ignored, a number in a text field keeps
-    its JSON text, a quoted price is NULL (the text "NaN" is NaN) and the rest of the row stays.
+    its JSON text, a quoted or infinite price is NULL (the text "NaN" is NaN) and the rest of the row
+    stays.
     """
-    s = F.col(line) if isinstance(line, str) else line
-    as_array = F.from_json(s, T.ArrayType(schemas.RAW_EVENT_SCHEMA))
-    as_object = F.from_json(s, schemas.RAW_EVENT_SCHEMA)
-    all_null = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_EVENT_SCHEMA.fields])
-    return (
-        F.when(s.rlike(_BLANK), F.array().cast(T.ArrayType(schemas.RAW_EVENT_SCHEMA)))
-        .when(F.ltrim(s).startswith("[") & as_array.isNotNull(), as_array)
-        .otherwise(F.array(F.coalesce(as_object, all_null)))
-    )
+
+    def without_infinity(event: Column) -> Column:
+        price = event["price"]
+        return event.withField("price", F.when(~(F.abs(price) == F.lit(float("inf"))), price))
+
+    return F.transform(_rows(line, schemas.RAW_EVENT_SCHEMA), without_infinity)
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
