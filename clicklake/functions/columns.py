@@ -20,10 +20,8 @@ PURCHASE = "purchase"
 # Default for a missing product id or category.
 UNKNOWN = "unknown"
 
-# Revenue is summed exactly as a decimal, so its value does not depend on row order. Prices whose
-# magnitude reaches 1e27 (or that are infinite) do not fit; a group holding one sums as doubles.
+# Revenue is summed exactly as a decimal, so its value does not depend on row order.
 REVENUE_DECIMAL = "decimal(38,10)"
-REVENUE_DECIMAL_LIMIT = 1e27
 
 
 def has_ids() -> Column:
@@ -49,13 +47,13 @@ def session_id(user_id: str = "user_id", ip: str = "ip_address", ts: str = "time
 def revenue_sum(price: str | Column = "price") -> Column:
     """Sum of cleaned prices as a double, computed exactly (as a decimal) whenever the prices allow.
 
-    An infinite or oversized price makes the group's sum the plain floating-point one, so it comes
-    out as infinity (or NaN) exactly as a double sum would, instead of failing or dropping the row.
+    Where a price or the total doesn't fit a decimal, the group's sum is the plain floating-point one,
+    so it comes out as a double sum would, instead of failing or dropping the row.
     """
     p = clean_price(price)
-    fits = F.abs(p) < F.lit(REVENUE_DECIMAL_LIMIT)
-    exact = F.sum(F.when(fits, p).cast(REVENUE_DECIMAL)).cast("double")
-    return F.when(F.count_if(~fits) > 0, F.sum(p)).otherwise(exact)
+    exact = p.try_cast(REVENUE_DECIMAL)
+    total = F.when(F.count_if(exact.isNull()) == 0, F.try_sum(exact).cast("double"))
+    return F.coalesce(total, F.sum(p))
 
 
 def ratio_or_zero(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:

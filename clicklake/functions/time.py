@@ -11,14 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date, optional time (T or space, HH:MM, optional :SS and fraction),
-# optional Z or +HH:MM / -HH:MM offset. Anything else is unreadable.
+# optional Z or +HH:MM / -HH:MM offset. Anything else is unreadable,
+# a trailing line break included (``\z`` is the very end, where ``$`` allows one).
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # The complete form (date, T, seconds, explicit zone) that Spark's cast reads as is; most event
 # times have it, so they skip the rewrite below.
-COMPLETE_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
+COMPLETE_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000

@@ -46,13 +46,14 @@ def daily_active_users(silver: DataFrame, keys: tuple[str, ...] = (*LANDING_COLS
 def approx_daily_active_users(silver: DataFrame, keys: tuple[str, ...] = (*LANDING_COLS, "date")) -> DataFrame:
     """Like :func:`daily_active_users` with a sketch-based distinct count, cheaper at scale.
 
-    The estimate is capped by the exact event count, which it can never truly exceed.
+    The estimate is capped by the exact event count, which it can never truly exceed. Ids get a prefix
+    because a sketch ignores empty text, which is a valid id.
     """
     agg = (
         with_event_date(silver)
         .groupBy(*keys)
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), HLL_LG_CONFIG_K)).alias("est"),
             F.count(F.lit(1)).alias("total_events"),
         )
     )
