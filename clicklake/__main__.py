@@ -8,7 +8,8 @@ Examples::
         --lake /data/lake --warehouse /data/warehouse
     python -m clicklake build-marts --silver /data/lake/silver --gold /data/lake/gold --date 2025-09-01
 
-Each command prints its per-day report.
+Each command prints its per-day report. ``daily-run`` ends with an error that names the days that failed
+the retention check; the others are published all the same.
 """
 
 from __future__ import annotations
@@ -84,7 +85,13 @@ def main(argv=None) -> None:
     else:
         silver = lake.read_partitions(spark, args.silver, schemas.SILVER_SCHEMA, args.date)
         report = daily.build_daily_marts(spark, silver, args.gold)
-    report.orderBy(*report.columns[:1]).show(truncate=False)
+    rows = report.orderBy(*report.columns[:1]).collect()  # one a day, or one a day and mart
+    print("\t".join(report.columns))
+    for row in rows:
+        print("\t".join(str(value) for value in row))
+    failed = [f"{r['run_date']}: {r['status']}" for r in rows if r["status"] != "ok"] if args.command == "daily-run" else []
+    if failed:
+        raise SystemExit("retention check failed for " + ", ".join(failed))
 
 
 if __name__ == "__main__":

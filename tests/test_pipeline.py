@@ -147,8 +147,9 @@ def test_command_line_runs_the_daily_job_from_the_raw_lake(spark, scratch, capsy
 
     raw = raw_frame(spark, [event("a"), event("b"), event(None, "c"), event("d", day="06")])
     lake.write_bronze(raw, f"{scratch}/bronze")
-    main(["daily-run", "--bronze", f"{scratch}/bronze", "--lake", f"{scratch}/lake", "--warehouse", f"{scratch}/wh",
-          "--date", "2024-03-05", "--date", "2024-03-06"])
+    with pytest.raises(SystemExit, match="2024-03-05: below_threshold"):
+        main(["daily-run", "--bronze", f"{scratch}/bronze", "--lake", f"{scratch}/lake", "--warehouse", f"{scratch}/wh",
+              "--date", "2024-03-05", "--date", "2024-03-06"])
     out = capsys.readouterr().out
     assert "below_threshold" in out  # 2 of 3 lines on 03-05 keep both ids
     wh = Warehouse(spark, f"{scratch}/wh")
