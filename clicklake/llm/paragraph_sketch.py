@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicklake.llm.scratch import Scratch
 
 #: A longer paragraph counts as several, each of so many code points but for the last.
-PARAGRAPH_CHARS = 512
+PARAGRAPH_CHARS = 200
 #: Cells of the fingerprint that is given out.
 FINGERPRINT_CELLS = 12
 #: Differing paragraphs that one table is made for; larger comparisons are split into several by digest.
@@ -88,7 +88,9 @@ def paragraph_likeness(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         tables = F.ceil((F.size("one") + F.size("two") + 1) / TABLE_PARAGRAPHS)
         sides = F.concat(F.transform("one", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("two", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
-        rows = pending.select("id", F.size("one").alias("n1"), F.size("two").alias("n2"), tables.alias("tables"), F.explode_outer(sides).alias("s"))
+        # Dealt out by pair before the cells are made: digests are a fraction of their size, and none of the
+        # groupings below then needs a shuffle.
+        rows = pending.repartition("id").select("id", F.size("one").alias("n1"), F.size("two").alias("n2"), tables.alias("tables"), F.explode_outer(sides).alias("s"))
         # Each attempt deals the digests out anew.
         digest = F.col("s.d") if attempt == 0 else F.xxhash64(F.col("s.d"), F.lit(attempt))
         rows = rows.select("id", "n1", "n2", F.pmod(F.xxhash64(digest), F.col("tables")).alias("table"), digest.alias("d"), F.col("s.n").alias("n"))
@@ -105,7 +107,7 @@ def paragraph_likeness(pairs: DataFrame, scratch: Scratch) -> DataFrame:
         failed = result.where("unsolved > 0").select("id")
         if failed.isEmpty():
             return done
-        pending, cells, attempt = pending.join(failed, "id", "left_semi"), cells * 2, attempt + 1
+        pending, cells, attempt = pending.join(failed.hint("merge"), "id", "left_semi"), cells * 2, attempt + 1
 
 
 def fingerprints(versions: DataFrame) -> DataFrame:
