@@ -46,18 +46,22 @@ class Rendered(NamedTuple):
     rewrites: bool  # whether this turn changes the text of earlier ones
 
 
-def render_turn(template: Template, history: list[Turn], turn: Turn) -> Rendered:
-    """Locate one turn by comparing the rendered conversation with and without it."""
-    before, after = template(history) if history else "", template([*history, turn])
+def render_turn(template: Template, history: list[Turn], turn: Turn, before: str, trained: bool = True) -> tuple[Rendered, str]:
+    """Locate one turn by comparing the rendered conversation with it to ``before``, the one without it.
+
+    Returns the new rendering, too, which the next turn is compared with. The content's place is only
+    looked for in ``trained`` turns; in others it is empty.
+    """
+    after = template([*history, turn])
     rewrites = not after.startswith(before)
     kept = len(before)
     if rewrites:
         kept = next((i for i, (a, b) in enumerate(zip(before, after, strict=False)) if a != b), min(len(before), len(after)))
-    marked = template([*history, (turn[0], _MARKER)])
+    marked = template([*history, (turn[0], _MARKER)]) if trained else ""
     at = marked.rfind(_MARKER)
-    if at < kept:  # the template leaves this turn's content out
-        return Rendered(after[kept:], 0, 0, rewrites)
-    return Rendered(after[kept:], at - kept, len(after) - kept - (len(marked) - at - 1), rewrites)
+    if at < kept:  # not looked for, or the template leaves this turn's content out
+        return Rendered(after[kept:], 0, 0, rewrites), after
+    return Rendered(after[kept:], at - kept, len(after) - kept - (len(marked) - at - 1), rewrites), after
 
 
 def _conversations(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator]]:
@@ -81,14 +85,15 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
         out = []
         for conv, rows in _conversations(frames):
             history: list[Turn] = []
+            before = ""
             for position, row in enumerate(rows):
                 turn = (row.role, row.text)
-                done = render_turn(template, history, turn)
-                span = (done.start, done.end) if row.role == trained_role else (0, 0)
-                out.append((None if pd.isna(conv) else int(conv), position, row.role, done.text, *span, done.rewrites))
+                done, before = render_turn(template, history, turn, before, row.role == trained_role)
+                out.append((None if pd.isna(conv) else int(conv), position, row.role, *done))
                 history.append(turn)
                 if len(history) > CONTEXT_TURNS + 1:
                     del history[1]
+                    before = template(history)
                 if len(out) >= 2000:
                     yield _frame(out, FORMATTED)
                     out = []
