@@ -352,3 +352,68 @@ SELECT date, device, category, CAST(units_sold AS BIGINT) AS units_sold, CAST(re
             THEN 100.0 * revenue / sum(revenue) OVER (PARTITION BY date, device) ELSE 0.0 END AS share_pct
 FROM c
 """
+
+USER_VISITS = SILVER_CTE + """
+, gaps AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") <= INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS starts
+  FROM silver WHERE "timestamp" IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS visit FROM gaps
+)
+SELECT user_id, min("timestamp") AS visit_start, max("timestamp") AS visit_end, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'page_view') AS BIGINT) AS page_views,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0.0) AS DOUBLE) AS revenue
+FROM numbered GROUP BY user_id, visit
+"""
+
+ABANDONED_CARTS = SILVER_CTE + """
+, still_open AS (
+  SELECT * FROM silver a
+  WHERE event_type = 'add_to_cart' AND "timestamp" IS NOT NULL AND product_id <> 'unknown' AND NOT EXISTS (
+    SELECT 1 FROM silver p WHERE p.event_type = 'purchase' AND p.user_id = a.user_id
+      AND p.product_id = a.product_id AND p."timestamp" >= a."timestamp")
+)
+SELECT user_id, product_id, max("timestamp") AS last_added_at, CAST(count(*) AS BIGINT) AS adds,
+       arg_max(price, ("timestamp", price)) AS price
+FROM still_open GROUP BY user_id, product_id
+"""
+
+COHORT_RETENTION = SILVER_CTE + """
+, firsts AS (SELECT user_id, min(date) AS cohort_date FROM silver WHERE date IS NOT NULL GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM firsts GROUP BY cohort_date)
+SELECT cohort_date, CAST(date - cohort_date AS INTEGER) AS days_since, CAST(any_value(cohort_users) AS BIGINT) AS cohort_users,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users,
+       100.0 * count(DISTINCT user_id) / any_value(cohort_users) AS retention_pct
+FROM silver JOIN firsts USING (user_id) JOIN sizes USING (cohort_date)
+WHERE date IS NOT NULL GROUP BY cohort_date, date
+"""
+
+PRODUCTS_VIEWED_TOGETHER = SILVER_CTE + """
+, v AS (SELECT DISTINCT session_id, product_id FROM silver WHERE event_type = 'page_view' AND product_id <> 'unknown'),
+n AS (SELECT product_id, count(*) AS n FROM v GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(any_value(na.n) AS BIGINT) AS sessions_a, CAST(any_value(nb.n) AS BIGINT) AS sessions_b
+FROM v a JOIN v b ON a.session_id = b.session_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+LATE_ARRIVAL_PROFILE = SILVER_CTE + """
+, lags AS (SELECT year, month, day, landing - date AS lag_days FROM silver)
+SELECT year, month, day, CAST(lag_days AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS events,
+       100.0 * count(*) / (SELECT count(*) FROM lags t WHERE (t.year, t.month, t.day) = (l.year, l.month, l.day)) AS share_pct,
+       100.0 * (SELECT count(*) FROM lags t WHERE (t.year, t.month, t.day) = (l.year, l.month, l.day) AND t.lag_days <= l.lag_days)
+         / CASE WHEN lag_days IS NOT NULL THEN
+             (SELECT count(t.lag_days) FROM lags t WHERE (t.year, t.month, t.day) = (l.year, l.month, l.day)) END AS covered_pct
+FROM lags l GROUP BY year, month, day, lag_days
+"""
+
+DEDUPLICATE_EVENTS = SILVER_CTE + """
+SELECT event_id, user_id, event_type, "timestamp", product_id, category, price, device, ip_address, hour, session_id,
+       strftime(min(landing), '%Y') AS year, strftime(min(landing), '%m') AS month, strftime(min(landing), '%d') AS day,
+       CAST(count(*) AS BIGINT) AS deliveries
+FROM silver GROUP BY ALL
+"""

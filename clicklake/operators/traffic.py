@@ -41,9 +41,9 @@ def top_active_users(silver: DataFrame, k: int = 10) -> DataFrame:
     )
     w = Window.partitionBy(*LANDING_COLS).orderBy(F.col("events").desc(), F.col("user_id"))
     top = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    # One row per landing day; adaptive execution broadcasts it once its measured size is known
-    # to be small, and shuffles otherwise.
-    day_totals = per_user.groupBy(*LANDING_COLS).agg(F.sum("events").alias("day_events"))
+    # A plain row count that reads no other column. Adaptive execution broadcasts its one row per
+    # landing day once the measured size is known to be small, and shuffles otherwise.
+    day_totals = silver.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("day_events"))
     return top.join(day_totals, list(LANDING_COLS)).select(
         *LANDING_COLS,
         F.col("rank").cast("int"),
@@ -57,9 +57,8 @@ def top_active_users(silver: DataFrame, k: int = 10) -> DataFrame:
 def repeat_buyers(silver: DataFrame) -> DataFrame:
     """Buyers per event date, and how many of them had already bought on an earlier date.
 
-    Purchases first collapse to one row per (user, date); each user's first purchase date comes from
-    those rows, and joining the two on user keeps every row of a busy buyer on one key of a small,
-    already aggregated table. Rows without a readable time are left out.
+    Purchases first collapse to one row per (user, date), so a busy buyer has one row per date when
+    the first purchase date is looked up. Rows without a readable time are left out.
     """
     bought = (
         silver.where(is_type(PURCHASE))
@@ -68,9 +67,8 @@ def repeat_buyers(silver: DataFrame) -> DataFrame:
         .groupBy("user_id", "date")
         .agg(F.count(F.lit(1)).alias("purchases"))
     )
-    first = bought.groupBy("user_id").agg(F.min("date").alias("first_date"))
     return (
-        bought.join(first, "user_id")
+        bought.withColumn("first_date", F.min("date").over(Window.partitionBy("user_id")))
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("buyers"),

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from clicklake import schemas
 from clicklake.functions import landing_date
-from clicklake.operators import clean, marts, quality, reports, restate, traffic
-from clicklake.plans import daily, publish
+from clicklake.operators import clean, journeys, marts, quality, reports, restate, traffic
+from clicklake.plans import daily, dashboard, publish
 from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
 from clicklake.session import new_run_folder, pin_utc
@@ -246,6 +246,11 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warehouse_reconciliation(tables.read_published(spark, data_dir, "daily_active_users"), rebuilt)
 
 
+def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the sales dashboard for the newest date, one row per section and position."""
+    return dashboard.whole_page(*_published(spark, data_dir))
+
+
 # ----- quality ----------------------------------------------------------------------------------
 def raw_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical landed lines per landing day, every kind of line counted."""
@@ -363,3 +368,40 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_share_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per event date, device and category, with its share of the device's revenue."""
     return traffic.category_share_by_device(_silver(spark, data_dir))
+
+
+# ----- journeys -----------------------------------------------------------------------------------
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per user, split at 30 minutes without an event, with activity and revenue (times in UTC)."""
+    pin_utc(spark)
+    return journeys.user_visits(_silver(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that users put in the cart and didn't buy afterwards (times in UTC)."""
+    pin_utc(spark)
+    return journeys.abandoned_carts(_silver(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the date of their first event, and how many are active again on each later day."""
+    return journeys.cohort_retention(_silver(spark, data_dir))
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions view two products, for every pair that some session views."""
+    return journeys.products_viewed_together(_silver(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per landing day and days of delay, with the share that so many reopened days cover."""
+    return journeys.late_arrival_profile(_silver(spark, data_dir))
+
+
+def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a silver table that holds every event once and return it read back (times in UTC)."""
+    pin_utc(spark)
+    root = f"{new_run_folder(spark, 'deduplicate_events')}/silver_once"
+    lake.write_partitions(journeys.deduplicate_events(_silver(spark, data_dir)), root)
+    schema = T.StructType([*schemas.SILVER_SCHEMA.fields, T.StructField("deliveries", T.LongType())])
+    return _ordered(lake.read_partitions(spark, root, schema), schema)
