@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklake.functions import PURCHASE, is_type, landing_date, ratio_or_zero, utc_date, utc_hour
+from clicklake.functions import PURCHASE, landing_date, ratio_or_zero, utc_date, utc_hour
 from clicklake.operators import marts
 from clicklake.operators.marts import HLL_LG_CONFIG_K
 
@@ -83,7 +83,3 @@ def approx_sessions_by_event_date(silver: DataFrame) -> DataFrame:
         )
     )
     return agg.select("date", F.least(F.col("est"), F.col("events")).alias("sessions_est"), "events")
-
-
-def purchases_only(df: DataFrame) -> DataFrame:
-    return df.where(is_type(PURCHASE))

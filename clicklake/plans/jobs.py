@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from clicklake import schemas
 from clicklake.functions import landing_date
 from clicklake.operators import clean, journeys, marts, quality, reports, restate, traffic
-from clicklake.plans import daily, dashboard, publish
+from clicklake.plans import daily, dashboard, late, publish
 from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
 from clicklake.session import new_run_folder, pin_utc
@@ -160,6 +160,13 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_marts(spark, daily.read_gold(spark, gold_root), wh, quality.days_frame(spark, days))
 
 
+def publish_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the dates that late events belong to in a copy of the warehouse; each table's outcome per date."""
+    run = new_run_folder(spark, "publish_late_arrivals")
+    wh = seeded_warehouse(spark, data_dir, run)
+    return late.publish_late_arrivals(spark, tables.read_web_events(spark, data_dir), wh, f"{run}/restated")
+
+
 def _replace_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     run = new_run_folder(spark, f"replace_{table}")
     wh = seeded_warehouse(spark, data_dir, run, (table,))
