@@ -66,8 +66,8 @@ def test_lake_reads_prune_landing_days(spark, sf0001, scratch):
 
     lake.write_partitions(tables.read_web_events(spark, sf0001), f"{scratch}/bronze")
     df = lake.read_partitions(spark, f"{scratch}/bronze", schemas.BRONZE_SCHEMA, ["2025-09-03"])
-    p = plan(df)
-    assert "PartitionFilters: [" in p and "2025-09-03" in p.split("PartitionFilters:")[1].split("\n")[0]
+    files = df.inputFiles()
+    assert files and all("/year=2025/month=09/day=03/" in f for f in files)
     assert {r["day"] for r in df.select("day").distinct().collect()} == {"03"}
 
 
@@ -77,5 +77,7 @@ def test_mart_scans_read_only_the_day_asked_for(spark, sf0001, scratch):
 
     lake.write_partitions(clean.to_silver(tables.read_web_events(spark, sf0001)), f"{scratch}/silver")
     silver = lake.read_partitions(spark, f"{scratch}/silver", schemas.SILVER_SCHEMA, ["2025-09-03"])
-    p = plan(marts.product_sales(silver))
-    assert "PartitionFilters: [" in p and "EqualTo(event_type,purchase)" in p
+    sales = marts.product_sales(silver)
+    files = sales.inputFiles()
+    assert files and all("/year=2025/month=09/day=03/" in f for f in files)
+    assert "EqualTo(event_type,purchase)" in plan(sales)
