@@ -76,9 +76,3 @@ def read_text(spark: SparkSession, p: str) -> str:
         return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def qualify(spark: SparkSession, p: str) -> str:
-    """Fully qualified form of a path (scheme included)."""
-    jpath, fs = _path(spark, p)
-    return str(fs.makeQualified(jpath).toString())
