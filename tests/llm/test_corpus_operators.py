@@ -46,6 +46,13 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_within_a_crowd_of_less_similar_texts(spark):
+    template = prose(20, 350)
+    rows = [(2 * i + last, f"{template} {prose(100 + i, 10)} {prose(1000 + 2 * i + last, 40)}") for i in range(100) for last in (0, 1)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_sketches_estimate_the_probability_jaccard():
     x, y = {1: 2, 2: 1, 3: 1}, {1: 1, 2: 1, 4: 3}
     text = np.repeat([0, 1], 3)
