@@ -73,6 +73,15 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_a_phrase_that_stands_earlier_too_does_not_divide_a_passage():
+    draw = np.random.default_rng(2)
+    passage, other = draw.integers(1, 1 << 60, 60).astype(np.uint64), draw.integers(1, 1 << 60, 200).astype(np.uint64)
+    y = np.concatenate([passage[30:32], other, passage])
+    assert [p[:4] for p in repeated_passages.shared_passages(passage, y)] == [(0, 59, 202, 261)]
+    twice = np.concatenate([passage, other[:70] + np.uint64(1), passage])
+    assert [p[:2] for p in repeated_passages.shared_passages(twice, y)] == [(0, 59), (130, 189)]
+
+
 def test_compact_windows_against_brute_force():
     values = np.random.default_rng(1).permutation(60).astype(np.uint64) * np.uint64(1 << 20)
     text = np.repeat([0, 1], 30)
