@@ -73,6 +73,32 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def scattered(passage: str, seed: int) -> str:
+    """The phrases of a passage, each between other words."""
+    words = passage.split()
+    return " ".join(" ".join(words[i : i + 9]) + " " + prose(seed + i, 12) for i in range(0, len(words), 4))
+
+
+def test_passages_whose_phrases_an_earlier_document_has(spark):
+    passages = [prose(300 + i, 50) for i in range(40)]
+    rows = [(i, scattered(p, 5000 + 100 * i)) for i, p in enumerate(passages)]
+    rows += [(100 + 2 * i + last, f"{prose(400 + 2 * i + last, 60)} {p} {prose(600 + 2 * i + last, 60)}") for i, p in enumerate(passages) for last in (0, 1)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(101 + 2 * i, 100 + 2 * i) for i in range(40)}
+
+
+def test_passages_are_found_whatever_the_batch_size(spark):
+    passage = prose(700, 100)
+    rows = [(1, scattered(passage, 8000)), (2, f"{prose(701, 60)} {passage}"), (3, f"{passage} {prose(702, 60)}")]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(3, 2)}
+
+
 def test_a_phrase_that_stands_earlier_too_does_not_divide_a_passage():
     draw = np.random.default_rng(2)
     passage, other = draw.integers(1, 1 << 60, 60).astype(np.uint64), draw.integers(1, 1 << 60, 200).astype(np.uint64)
