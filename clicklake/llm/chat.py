@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Turns before the current one that are rendered with it, besides the conversation's first.
+#: Turns before the current one that are rendered with it, besides the conversation's first, if the
+#: template is known to format each turn by itself.
 CONTEXT_TURNS = 16
 _MARKER = "\ue000"  # a private-use character
 
@@ -34,6 +35,13 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def each_turn_alone(template: Template) -> Template:
+    """Declare that a template's text for a turn depends on that turn only, so long histories may be shortened."""
+    template.each_turn_alone = True
+    return template
+
+
+@each_turn_alone
 def marked_turns(turns: list[Turn]) -> str:
     """The standard template: each turn between ``<|im_start|>`` with its role and ``<|im_end|>``."""
     return "".join(f"<|im_start|>{escape(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
@@ -77,9 +85,11 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     code points from ``loss_start`` to ``loss_end`` of a turn; both are 0 outside ``trained_role``.
     ``rewrites`` marks turns at which the template changed what it had written of earlier turns. Turns
     are ordered by ``turn``, then role and text; null texts and roles are empty; repeated rows are
-    turns of their own; null conv_ids form a conversation. Conversations are streamed through tasks,
-    each turn seen with the first turn and the last 16, so a very long one needs no more memory.
+    turns of their own; null conv_ids form a conversation. Each turn is rendered with all turns before
+    it, which takes time with the square of a conversation's length. For templates marked with
+    ``each_turn_alone`` it is the first turn and the last 16, so a very long one needs no more memory.
     """
+    shorten = getattr(template, "each_turn_alone", False)
 
     def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
@@ -91,7 +101,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
                 done, before = render_turn(template, history, turn, before, row.role == trained_role)
                 out.append((None if pd.isna(conv) else int(conv), position, row.role, *done))
                 history.append(turn)
-                if len(history) > CONTEXT_TURNS + 1:
+                if shorten and len(history) > CONTEXT_TURNS + 1:
                     del history[1]
                     before = template(history)
                 if len(out) >= 2000:

@@ -177,6 +177,17 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert [r["rewrites"] for r in chat.format_conversations(rows.where("conv_id = 1"), last_only).orderBy("position").collect()] == [False, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    # Made-up turns.
+    rows = spark.createDataFrame([(1, i, "user", f"turn {i}") for i in range(40)], "conv_id long, turn long, role string, text string")
+
+    def numbered(history):
+        return "".join(f"{i}: {text}\n" for i, (_, text) in enumerate(history))
+
+    found = chat.format_conversations(rows, numbered).orderBy("position").collect()
+    assert [(r["text"], r["rewrites"]) for r in found] == [(f"{i}: turn {i}\n", False) for i in range(40)]
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a = "</p><p>no";</script></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice"><p>We use cookies, you know.</p></div>
     <article><h1>Title &amp; more</h1><p>First   paragraph, with <b>bold</b> words,<br>and a break.<p>Second one, unclosed, and long enough to count.</article>
