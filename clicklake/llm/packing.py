@@ -10,12 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklake.llm.scratch import Scratch
+
 BUCKETS = 16
 BATCH_TOKENS = 16_384
-TOKEN_BYTES = 4
+#: Bytes of text that are counted at a time, unless a single text is longer.
+CHUNK_BYTES = 4 << 20
 #: Lengths up to this are counted exactly; above it, lengths within one part in as many are counted
 #: together. The histogram so has a few thousand rows at most, whatever the corpus.
 EXACT_LENGTHS = 256
@@ -24,9 +28,41 @@ EXACT_LENGTHS = 256
 PART_TOKENS = 4_000_000
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A quarter of the text's bytes, rounded up: about what byte-pair vocabularies make of prose."""
-    return F.coalesce(F.ceil(F.octet_length(text) / TOKEN_BYTES), F.lit(0)).cast("long")
+_codes = np.arange(256)
+_IS_WORD = np.array([chr(c).isalnum() for c in range(128)] + [True] * 128)
+#: Bytes that are a token each: ASCII marks, and the first of characters of three bytes or more, since
+#: scripts such as Chinese put no spaces between words.
+_ALONE = (~_IS_WORD & (_codes > 32) & (_codes < 127)) | (_codes >= 0xE0)
+_IS_WORD[0xE0:] = False
+
+
+def token_counts(texts: pa.Array) -> np.ndarray:
+    """The words and punctuation marks of each text; null counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
+    counts, row = np.zeros(len(texts), np.int64), 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
+        part, ends = data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
+        inside = _IS_WORD[part] | ((part >= 0x80) & (part < 0xC0))
+        follows = np.zeros(len(part) + 1, bool)
+        follows[1:] = inside | (part >= 0xE0)
+        follows[ends] = False  # a word ends where its text ends
+        counts[row:stop] = np.diff(np.searchsorted(np.flatnonzero(_ALONE[part] | (inside & ~follows[:-1])), ends))
+        row = stop
+    return counts
+
+
+def counted_tokens(text: Column) -> Column:
+    """The number of words and punctuation marks."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(token_counts(texts))
+
+    return count(text)
 
 
 def length_class(length: Column) -> Column:
@@ -67,16 +103,16 @@ def best_boundaries(longest: np.ndarray, counts: np.ndarray, buckets: int) -> li
 
 
 def pack_batches(
-    docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, tokens: Callable[[Column], Column] = estimated_tokens
+    docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, tokens: Callable[[Column], Column] = counted_tokens
 ) -> DataFrame:
     """Batches of ``docs`` (doc_id, text; other columns are ignored), one row a batch:
 
     batch_id, padded_length, doc_ids, lengths, texts, tokens (without padding) and padding. Every row
     is in exactly one batch, whole: repeated rows and rows without doc_id too. A batch holds as many
     documents as fit its budget at the padded length, and at least one, so a document longer than the
-    budget is a batch of its own. ``tokens`` measures a text and may call a tokenizer. Null and empty texts have length 0. An empty table has no batches.
+    budget is a batch of its own. ``tokens`` measures a text, once, and may call a tokenizer. Null and empty texts have length 0. An empty table has no batches.
     """
-    docs = docs.select("doc_id", "text", tokens(F.col("text")).alias("length"))
+    docs = Scratch(docs.sparkSession, "packing").keep(docs.select("doc_id", "text", tokens(F.col("text")).alias("length")), "measured")
     histogram = docs.groupBy(length_class(F.col("length")).alias("class")).agg(F.max("length").alias("longest"), F.count("*").alias("n"))
     rows = sorted((r["longest"], r["n"]) for r in histogram.collect())
     longest, counts = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64)

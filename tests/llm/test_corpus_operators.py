@@ -144,6 +144,13 @@ def test_batches_hold_every_document_once(docs, nothing):
     assert packing.pack_batches(nothing).count() == 0
 
 
+def test_lengths_are_counted_tokens(spark):
+    texts = {"Well, 3.14 is pi!": 8, "((((": 4, "incomprehensibilities": 1, "déjà vu": 2, "你好 a": 3, "": 0, None: 0}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: n for b in packing.pack_batches(rows).collect() for i, n in zip(b["doc_ids"], b["lengths"], strict=True)}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_bucket_boundaries_pad_the_least():
     from itertools import combinations
 
