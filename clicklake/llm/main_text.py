@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them on to its ancestors: all to
 its parent, half to the next, less to those above. Points are discounted by the share of a container's
-text that stands in links. The best container is kept, with those siblings that score nearly as well
-or hold a real paragraph.
+text that stands in links. The best container is kept, with the rest of the article or main element
+around it apart from lists of links. Without such an element, those siblings are kept that score nearly
+as well or hold a real paragraph.
 """
 
 from __future__ import annotations
@@ -149,14 +150,21 @@ def main_text(html: str | None) -> str:
         node.score *= 1 - node.link_chars / max(node.chars, 1)
         if node.score > score:
             best, score = node, node.score
-    kept = [best]
-    if best.parent is not None:
+    kept, loose = [best], []
+    around = next((tag for tag in ("article", "main") if any(n.tag == tag for n in (best, *best.above()))), None)
+    if around and best.tag != around:
+        node = best
+        while node.tag != around:
+            kept += [n for n in node.parent.children if n is not node and n.link_chars <= n.chars / 2]
+            node = node.parent
+            loose += node.blocks
+    elif best.parent is not None:
         for node in best.parent.children:
             density = node.link_chars / max(node.chars, 1)
             paragraph = node.tag == "p" and (node.chars > 80 and density < 0.25 or 0 < node.chars and density == 0 and node.blocks[-1:] and node.blocks[-1][1][-1:] in ".!?")
             if node is not best and not node.dropped and (node.score >= max(10, 0.2 * score) or paragraph):
                 kept.append(node)
-    blocks = [block for top in kept for node in _nodes(top) for block in node.blocks]
+    blocks = [block for top in kept for node in _nodes(top) for block in node.blocks] + loose
     return "\n".join(text for _, text in sorted(blocks))
 
 

@@ -203,6 +203,13 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    long = "<p>A long paragraph, with commas, that goes on for some time, so that it scores well.</p>" * 5
+    page = f"<body><article><h1>Headline</h1><div>{long}</div><section><ul><li>Short item</li></ul></section><div><a href=/>More</a></div></article><div>Elsewhere</div></body>"
+    lines = main_text.main_text(page).split("\n")
+    assert (lines[0], len(lines), lines[-1]) == ("Headline", 7, "Short item")
+
+
 def test_aliases_share_verdicts(spark):
     canonical = '<link rel="canonical" href="https://Bad.example.com/de/x">'
     pages = [(1, "http://bad.example.com/de/x?q", ""), (2, "http://other.net/a", canonical), (3, "http://third.net/", ""), (4, None, None), (5, "http://WWW.Example.ORG/en/12", None)]
