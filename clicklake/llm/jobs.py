@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm import benchmark_overlap, main_text, near_duplicates, packing, repeated_passages, toxicity, url_rules, warc
+from clicklake.llm import benchmark_overlap, main_text, near_duplicates, packing, repeated_passages, repeated_strings, toxicity, url_rules, warc
 from clicklake.llm.scratch import Scratch
 from clicklake.sources.tables import read_table
 
@@ -34,6 +34,13 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps if strings of 100 bytes that came before are removed."""
+    left = repeated_strings.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
