@@ -8,8 +8,9 @@ Examples::
         --lake /data/lake --warehouse /data/warehouse
     python -m clicklake build-marts --silver /data/lake/silver --gold /data/lake/gold --date 2025-09-01
 
-Each command prints its per-day report. ``daily-run`` ends with an error that names the days that failed
-the retention check; the others are published all the same.
+Each command prints its per-day report. ``daily-run`` prints what each layer holds of every day, and ends with an
+error that names the days that failed the retention check; the others are published all the same.
+``build-marts`` builds nothing where silver has no rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import argparse
 from pyspark.sql import functions as F
 
 from clicklake import schemas
-from clicklake.plans import daily
+from clicklake.operators.quality import assert_retention, has_rows
+from clicklake.plans import audit, daily
 from clicklake.session import build_session
 from clicklake.sources import lake
 from clicklake.sources.warehouse import Warehouse
@@ -77,21 +79,24 @@ def main(argv=None) -> None:
             lines = lines_from_bronze(spark, args.bronze, args.date)
         else:
             lines = spark.read.parquet(args.lines)
-        report = daily.daily_run(spark, lines, Warehouse(spark, args.warehouse), args.lake, args.date, args.threshold)
+        warehouse = Warehouse(spark, args.warehouse)
+        ran = daily.daily_run(spark, lines, warehouse, args.lake, args.date, args.threshold)
+        report = audit.audit_stored_layers(spark, ran, lines, warehouse, args.lake)
     elif args.command == "backfill":
         requests = spark.read.parquet(args.requests)
         events = spark.read.schema(schemas.BRONZE_SCHEMA).parquet(args.events)
         report = daily.backfill_requested_runs(spark, requests, events, Warehouse(spark, args.warehouse), args.lake)
     else:
         silver = lake.read_partitions(spark, args.silver, schemas.SILVER_SCHEMA, args.date)
+        if not has_rows(silver):
+            raise SystemExit("silver has no rows for the given days")
         report = daily.build_daily_marts(spark, silver, args.gold)
     rows = report.orderBy(*report.columns[:1]).collect()  # one a day, or one a day and mart
     print("\t".join(report.columns))
     for row in rows:
         print("\t".join(str(value) for value in row))
-    failed = [f"{r['run_date']}: {r['status']}" for r in rows if r["status"] != "ok"] if args.command == "daily-run" else []
-    if failed:
-        raise SystemExit("retention check failed for " + ", ".join(failed))
+    if args.command == "daily-run":
+        assert_retention(ran)
 
 
 if __name__ == "__main__":

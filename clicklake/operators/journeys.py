@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklake.functions import PURCHASE, UNKNOWN, is_type, landing_date, ratio_or_zero, revenue_sum, utc_date
+from clicklake.functions import FUNNEL_EVENT_TYPES, PURCHASE, UNKNOWN, is_type, landing_date, ratio_or_zero, revenue_sum, utc_date
 from clicklake.operators import clean
+from clicklake.operators.reports import FUNNEL_STAGES
 from clicklake.schemas import LANDING_COLS, SILVER_SCHEMA
 
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
@@ -134,3 +135,58 @@ def deduplicate_events(silver: DataFrame) -> DataFrame:
     )
     once = once.transform(clean.with_hour).transform(clean.with_session_id).select("*", "landed.*")
     return once.select(*SILVER_SCHEMA.names, "deliveries")
+
+
+#: A user has this long to go from viewing to buying.
+FUNNEL_LIMIT_MICROS = 24 * 3600 * 1_000_000
+
+
+def ordered_funnel(silver: DataFrame) -> DataFrame:
+    """Users per date who viewed a page and then took each further step of the funnel, in that order.
+
+    The last step lies at most 24 hours after the page view; what happens in between doesn't matter. Taking each next
+    step as early as possible reaches every step that can be reached. Each date of a user is put in order by itself,
+    with what follows on the next, and equal moments count once, so a very busy user is dealt out over many groups.
+    """
+    types = [name for name, _ in FUNNEL_EVENT_TYPES]
+    steps = silver.where(F.col("event_type").isin(types) & F.col("timestamp").isNotNull())
+    steps = steps.select("user_id", utc_date("timestamp").alias("date"), (F.array_position(F.lit(types), F.col("event_type"))).alias("step"), F.unix_micros("timestamp").alias("at")).distinct()
+    dates = F.when(F.col("step") == 1, F.array("date")).otherwise(F.array("date", F.date_sub("date", 1)))
+    steps = steps.withColumn("date", F.explode(dates))
+    # Times of the next event of each later step: first for the last step, then for the one before it, and so on.
+    onwards = Window.partitionBy("user_id", "date").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    steps = steps.withColumn("next", F.array().cast("array<bigint>"))
+    for step in range(len(types), 1, -1):
+        here = F.when(F.col("step") == step, F.struct("at", "next"))
+        soonest = F.min(here).over(onwards)
+        steps = steps.withColumn("next", F.when(F.col("step") < step, F.when(soonest.isNull(), F.array().cast("array<bigint>")).otherwise(F.concat(F.array(soonest["at"]), soonest["next"]))).otherwise(F.col("next")))
+    in_time = F.size(F.filter("next", lambda at: at - F.col("at") <= FUNNEL_LIMIT_MICROS))
+    reached = steps.where("step = 1").groupBy("user_id", "date").agg((F.max(in_time) + 1).alias("reached"))
+    counts = reached.groupBy("date").agg(*[F.count_if(F.col("reached") >= i).alias(f"n{i}") for i in range(1, len(types) + 1)])
+    stages = [F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), F.col(f"n{i}").alias("users")) for i, name, _ in FUNNEL_STAGES]
+    each = counts.select("date", "n1", F.explode(F.array(*stages)).alias("s"))
+    return each.select("date", "s.stage_order", "s.stage", "s.users", ratio_or_zero("s.users", "n1", 100.0).alias("pct_of_initial"))
+
+
+def last_view_before_purchase(silver: DataFrame) -> DataFrame:
+    """Every purchase with the buyer's last view of the product, at the same time or earlier.
+
+    Views and purchases of a user and product are put in one order, and each purchase takes the view last seen, so
+    none is compared with all others. A purchase without a time or a known product has no view.
+    """
+    purchase = ["event_id", "user_id", "product_id", "price", "device", F.col("timestamp").alias("purchased_at")]
+    bought = silver.where(is_type(PURCHASE)).select(*purchase)
+    known = F.col("purchased_at").isNotNull() & (F.col("product_id") != UNKNOWN)
+    views = (
+        silver.where(is_type("page_view") & F.col("timestamp").isNotNull() & (F.col("product_id") != UNKNOWN))
+        .groupBy("user_id", "product_id", F.col("timestamp").alias("at"))
+        .agg(F.min("device").alias("view_device"))
+        .select("user_id", "product_id", "at", F.struct(F.col("at").alias("viewed_at"), "view_device").alias("view"))
+    )
+    both = bought.where(known).withColumn("at", F.col("purchased_at")).withColumn("is_purchase", F.lit(True)).unionByName(views, allowMissingColumns=True)
+    so_far = Window.partitionBy("user_id", "product_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = both.withColumn("view", F.max("view").over(so_far)).where("is_purchase")
+    columns = ["event_id", "user_id", "product_id", "price", "device", "purchased_at"]
+    found = traced.select(*columns, "view.viewed_at", "view.view_device")
+    rest = bought.where(~F.coalesce(known, F.lit(False)))
+    return found.unionByName(rest, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clicklake import schemas
 from clicklake.functions import KNOWN_EVENT_TYPES, PURCHASE, has_ids, is_type, landing_date, utc_date
 from clicklake.schemas import LANDING_COLS
-from clicklake.sources.lake import day_parts, line_kind, parsed_ids, read_raw_lines
+from clicklake.sources.lake import day_parts, line_kind, parsed_fields, parsed_ids, read_raw_lines
 
 RETENTION_MIN_PCT = 95.0
 
@@ -104,14 +104,11 @@ def landed_retention_report(
     return _retention(per_day, days, min_pct)
 
 
-def assert_retention(report: DataFrame) -> list:
-    """Raise unless every reported day is 'ok'; returns the collected report (one row per day)."""
-    rows = report.orderBy(*LANDING_COLS).collect()
-    failed = [r for r in rows if r["status"] != "ok"]
+def assert_retention(report: DataFrame) -> None:
+    """Raise an error that names every day of a daily run's report (run_date, status, ...) that isn't 'ok'."""
+    failed = [f"{r['run_date']}: {r['status']}" for r in report.where("status <> 'ok'").orderBy("run_date").collect()]
     if failed:
-        desc = ", ".join(f"{r['year']}-{r['month']}-{r['day']}: {r['status']}" for r in failed)
-        raise RetentionCheckFailed(f"retention check failed for {desc}")
-    return rows
+        raise RetentionCheckFailed("retention check failed for " + ", ".join(failed))
 
 
 # ----- warehouse rules ------------------------------------------------------------------------
@@ -194,6 +191,29 @@ def empty_input_check(raw: DataFrame, days: DataFrame | None = None) -> DataFram
     )
 
 
+# ----- fields as they land ---------------------------------------------------------------------
+def landed_field_profile(lines: DataFrame) -> DataFrame:
+    """Which fields the landed objects of each day have, and with what kinds of values.
+
+    The fixed schema ignores new fields and turns values of a new kind into text or NULL, so a change at
+    the source shows here first. Only top-level fields count. Where an object repeats a key, its last value does.
+    """
+    found = lines.select(*LANDING_COLS, F.explode(parsed_fields("line")).alias("fields")).select(*LANDING_COLS, F.map_entries("fields").alias("fields"))
+    later = F.transform("fields", lambda e: e["key"])
+    last = F.filter("fields", lambda e, i: ~F.array_contains(F.slice(later, i + 2, F.size(later)), e["key"]))
+    kind = F.coalesce(F.schema_of_variant("f.value"), F.lit("VOID"))
+    each = found.select(*LANDING_COLS, F.explode(last).alias("f")).select(*LANDING_COLS, F.col("f.key").alias("field"), kind.alias("kind"))
+    null, text, number = F.col("kind") == "VOID", F.col("kind") == "STRING", F.col("kind").rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    return each.groupBy(*LANDING_COLS, "field").agg(
+        F.col("field").isin(*schemas.EVENT_FIELDS).alias("known"),
+        F.count(F.lit(1)).alias("objects"),
+        F.count_if(null).alias("nulls"),
+        F.count_if(text).alias("strings"),
+        F.count_if(number).alias("numbers"),
+        F.count_if(~(null | text | number)).alias("others"),
+    )
+
+
 # ----- diagnostics of dirty data --------------------------------------------------------------
 def off_day_events(silver: DataFrame) -> DataFrame:
     """Silver events whose UTC event date is not their landing day: late, early or without a time.

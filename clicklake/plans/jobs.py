@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from clicklake import schemas
 from clicklake.functions import landing_date
-from clicklake.operators import clean, journeys, marts, quality, reports, restate, traffic
-from clicklake.plans import daily, dashboard, late, publish
+from clicklake.operators import clean, journeys, marts, quality, reports, restate, summaries, traffic
+from clicklake.plans import audit, daily, dashboard, late, publish
 from clicklake.plans.concurrent import run_all
 from clicklake.schemas import LANDING_COLS
 from clicklake.session import new_run_folder, pin_utc
@@ -412,3 +412,54 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.write_partitions(journeys.deduplicate_events(_silver(spark, data_dir)), root)
     schema = T.StructType([*schemas.SILVER_SCHEMA.fields, T.StructField("deliveries", T.LongType())])
     return _ordered(lake.read_partitions(spark, root, schema), schema)
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per date who go from viewing to buying step by step within 24 hours."""
+    return journeys.ordered_funnel(_silver(spark, data_dir))
+
+
+def last_view_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the buyer's last view of the product (times in UTC)."""
+    pin_utc(spark)
+    return journeys.last_view_before_purchase(_silver(spark, data_dir))
+
+
+# ----- stored summaries ---------------------------------------------------------------------------
+def _stored(summaries_: DataFrame, label: str) -> DataFrame:
+    """Daily summaries as written under a fresh run folder; what follows reads only these."""
+    spark = summaries_.sparkSession
+    root = f"{new_run_folder(spark, label)}/summaries"
+    summaries_.write.parquet(root)
+    return spark.read.schema(summaries_.schema).parquet(root)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on each date and in the 7 and 30 days that end with it, from one stored summary per date."""
+    return summaries.rolling_active_users(_stored(summaries.daily_user_summaries(_silver(spark, data_dir)), "rolling_active_users"))
+
+
+def purchase_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile, median and high purchase prices per category, by day and month, from stored daily summaries."""
+    return summaries.price_quantiles(_stored(summaries.daily_price_summaries(_silver(spark, data_dir)), "purchase_price_quantiles"))
+
+
+def traffic_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, addresses and products that about a thousandth of all events belong to, or more."""
+    return summaries.traffic_hot_spots(_silver(spark, data_dir))
+
+
+# ----- what is stored -----------------------------------------------------------------------------
+def landed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the landed JSON objects per day, with the kinds of their values."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return quality.landed_field_profile(tables.read_landed_lines(spark, data_dir))
+
+
+def audit_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job over every landing day of landed_lines, and what each layer holds of the day afterwards."""
+    run = new_run_folder(spark, "audit_stored_layers")
+    warehouse = seeded_warehouse(spark, data_dir, run)
+    lines = tables.read_landed_lines(spark, data_dir)
+    report = daily.daily_run(spark, lines, warehouse, f"{run}/lake")
+    return audit.audit_stored_layers(spark, report, lines, warehouse, f"{run}/lake")

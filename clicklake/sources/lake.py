@@ -175,29 +175,51 @@ _ID_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructFi
 # Quoted keys and values only; a line must hold exactly one JSON value.
 _STRICT = {"allowSingleQuotes": "false"}
 
+# A text field with a bare number that would be written anew (1.50 as 1.5), and, from where the last one ended,
+# whatever stands before the next: other characters and whole JSON strings that such a number doesn't follow.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TEXT_FIELD = '"(?:' + "|".join(f.name for f in schemas.RAW_EVENT_SCHEMA.fields if f.dataType == T.StringType()) + r')"\s*+:\s*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,}])"
+_BEFORE_NUMBER = rf'\G((?:[^"]++|(?!{_TEXT_FIELD}-?[0-9]){_STRING})*+{_TEXT_FIELD})({_NUMBER})'
 
-def _parsed(line: str | Column, element: T.StructType) -> tuple[Column, Column, Column]:
-    """(blank, rows of an array line, row of an object line); the last two are NULL where it is neither.
 
-    The line is parsed as the only element of an array, so text after its value makes it a broken line.
+def _numbers_as_text(line: Column) -> Column:
+    """The line with bare numbers in text fields quoted, so that they keep their JSON text."""
+    return F.when(line.rlike(_TEXT_FIELD + "-?[0-9]"), F.regexp_replace(line, _BEFORE_NUMBER, '$1"$2"')).otherwise(line)
+
+
+def _parsed(line: str | Column, element: T.DataType, exact_numbers: bool = False) -> tuple[Column, Column, Column]:
+    """(blank, array, values): the JSON objects of a line, and whether it is an array of them. NULL if broken.
+
+    The line is parsed as the only element of an array, so text after its value makes it a broken line. A single
+    object is parsed as an array of one.
     """
     s = F.col(line) if isinstance(line, str) else line
-    alone = F.concat(F.lit("["), s, F.lit("]"))
-    arrays = F.from_json(alone, T.ArrayType(T.ArrayType(element)), _STRICT)
-    objects = F.from_json(alone, T.ArrayType(element), _STRICT)
-    as_array = F.when(s.rlike(r"^\s*\[") & (F.size(arrays) == 1), F.element_at(arrays, 1))
-    as_object = F.when(s.rlike(r"^\s*\{") & (F.size(objects) == 1), F.element_at(objects, 1))
-    return s.rlike(_BLANK), as_array, as_object
+    array = s.rlike(r"^\s*\[")
+    text = _numbers_as_text(s) if exact_numbers else s
+    whole = F.when(array, F.concat(F.lit("["), text, F.lit("]"))).when(s.rlike(r"^\s*\{"), F.concat(F.lit("[["), text, F.lit("]]")))
+    parsed = F.from_json(whole, T.ArrayType(T.ArrayType(element)), _STRICT)
+
+    def only_value(p: Column) -> Column:
+        return F.when((F.size(p) == 1) & (array | (F.size(F.get(p, F.lit(0))) == 1)), F.get(p, F.lit(0)))
 
+    # The parsed line is named by a lambda, so that it is parsed once for all its uses.
+    return s.rlike(_BLANK), array, F.get(F.transform(F.array(parsed), only_value), F.lit(0))
 
-def _rows(line: str | Column, element: T.StructType) -> Column:
-    blank, as_array, as_object = _parsed(line, element)
+
+def _rows(line: str | Column, element: T.StructType, exact_numbers: bool = False) -> Column:
+    blank, _, values = _parsed(line, element, exact_numbers)
     all_null = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in element.fields])
-    return (
-        F.when(blank, F.array().cast(T.ArrayType(element)))
-        .when(as_array.isNotNull(), as_array)
-        .otherwise(F.array(F.coalesce(as_object, all_null)))
-    )
+    return F.when(blank, F.array().cast(T.ArrayType(element))).otherwise(F.coalesce(values, F.array(all_null)))
+
+
+def parsed_fields(line: str | Column = "line") -> Column:
+    """All top-level fields of each JSON object in a line, as an array of maps to variants; NULL without any object.
+
+    A key that an object repeats is in its map as often. Repeated keys deeper down need
+    ``spark.sql.variant.allowDuplicateKeys``, or the line counts as broken.
+    """
+    return _parsed(line, T.MapType(T.StringType(), T.VariantType()))[2]
 
 
 def parsed_ids(line: str | Column = "line") -> Column:
@@ -207,13 +229,8 @@ def parsed_ids(line: str | Column = "line") -> Column:
 
 def line_kind(line: str | Column = "line") -> Column:
     """Kind of a landed line: 'blank', 'array' (a JSON array of objects), 'object' or 'broken'."""
-    blank, as_array, as_object = _parsed(line, _ID_SCHEMA)
-    return (
-        F.when(blank, F.lit("blank"))
-        .when(as_array.isNotNull(), F.lit("array"))
-        .when(as_object.isNotNull(), F.lit("object"))
-        .otherwise(F.lit("broken"))
-    )
+    blank, array, values = _parsed(line, _ID_SCHEMA)
+    return F.when(blank, F.lit("blank")).when(values.isNull(), F.lit("broken")).when(array, F.lit("array")).otherwise(F.lit("object"))
 
 
 def parsed_events(line: str | Column = "line") -> Column:
@@ -229,7 +246,7 @@ def parsed_events(line: str | Column = "line") -> Column:
         price = event["price"]
         return event.withField("price", F.when(~(F.abs(price) == F.lit(float("inf"))), price))
 
-    return F.transform(_rows(line, schemas.RAW_EVENT_SCHEMA), without_infinity)
+    return F.transform(_rows(line, schemas.RAW_EVENT_SCHEMA, exact_numbers=True), without_infinity)
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:

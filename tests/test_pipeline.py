@@ -6,8 +6,9 @@ import json
 import pytest
 
 from clicklake import schemas
+from clicklake.operators import clean
 from clicklake.operators.quality import RetentionCheckFailed, assert_retention, landed_retention_report
-from clicklake.plans import daily
+from clicklake.plans import audit, daily
 from clicklake.sources import lake
 from clicklake.sources.warehouse import Warehouse
 from rows import event, raw_frame
@@ -65,8 +66,6 @@ def test_retention_boundaries(spark):
     assert got["06"] == (20, 18, 90.0, "below_threshold")
     assert got["07"] == (2, 0, 0.0, "silver_empty")
     assert got["08"] == (0, 0, None, "bronze_empty")
-    with pytest.raises(RetentionCheckFailed):
-        assert_retention(report)
 
 
 def test_array_lines_can_push_retention_above_100(spark):
@@ -147,7 +146,7 @@ def test_command_line_runs_the_daily_job_from_the_raw_lake(spark, scratch, capsy
 
     raw = raw_frame(spark, [event("a"), event("b"), event(None, "c"), event("d", day="06")])
     lake.write_bronze(raw, f"{scratch}/bronze")
-    with pytest.raises(SystemExit, match="2024-03-05: below_threshold"):
+    with pytest.raises(RetentionCheckFailed, match="2024-03-05: below_threshold"):
         main(["daily-run", "--bronze", f"{scratch}/bronze", "--lake", f"{scratch}/lake", "--warehouse", f"{scratch}/wh",
               "--date", "2024-03-05", "--date", "2024-03-06"])
     out = capsys.readouterr().out
@@ -158,6 +157,30 @@ def test_command_line_runs_the_daily_job_from_the_raw_lake(spark, scratch, capsy
     assert sorted(r["event_id"] for r in silver) == ["a", "b", "d"]
 
 
+def test_audit_follows_each_day_through_the_layers(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    earlier = [(dt.date(2024, 3, 6), 7, 70)]
+    for name in schemas.MART_NAMES:
+        wh.seed(name, spark.createDataFrame(earlier if name == "daily_active_users" else [], schemas.WAREHOUSE_SCHEMAS[name]))
+    late = _line("late", ts="2024-03-04T10:00:00.000Z")
+    lines = _lines(spark, {"2024-03-05": [*_day("2024-03-05", 3, 0), late], "2024-03-06": _day("2024-03-06", 1, 1), "2024-03-07": [late]})
+    report = daily.daily_run(spark, lines, wh, f"{scratch}/lake", ["2024-03-05", "2024-03-06", "2024-03-07", "2024-03-08"])
+    found = audit.audit_stored_layers(spark, report, lines, wh, f"{scratch}/lake").collect()
+    assert sorted((r["run_date"].day, *tuple(r)[1:]) for r in found) == [
+        (5, 4, 4, 4, 1, 3, "ok"), (6, 2, 1, 0, 0, 70, "below_threshold"), (7, 1, 1, 1, 1, None, "ok"), (8, 0, 0, 0, 0, None, "bronze_empty"),
+    ]
+    with pytest.raises(RetentionCheckFailed, match="2024-03-06: below_threshold, 2024-03-08: bronze_empty"):
+        assert_retention(report)
+
+
+def test_marts_are_not_built_from_nothing(spark, scratch):
+    from clicklake.__main__ import main
+
+    daily.write_silver(spark, clean.to_silver(raw_frame(spark, [event("a")])), f"{scratch}/silver")
+    with pytest.raises(SystemExit, match="no rows"):
+        main(["build-marts", "--silver", f"{scratch}/silver", "--gold", f"{scratch}/gold", "--date", "2024-03-06"])
+
+
 def test_edge_set_a_fails_the_gate(spark):
     from rows import SET_A
 
