@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicklake.llm import benchmark_overlap, chat, main_text, near_duplicates, packing, paragraph_sketch, repeated_passages, toxicity, url_rules, warc
@@ -99,6 +100,29 @@ def test_passages_are_found_whatever_the_batch_size(spark):
     assert {(r["doc_id"], r["other_id"]) for r in found} == {(3, 2)}
 
 
+def test_a_common_phrase_costs_a_few_comparisons_a_document(spark):
+    phrase = prose(900, 35)
+    docs = spark.createDataFrame([(i, f"{prose(901 + i, 80)} {phrase} {prose(2000 + i, 80)}") for i in range(200)], "doc_id long, text string")
+    assert 199 <= repeated_passages.pairs_to_compare(docs).count() <= 3 * 200
+    assert repeated_passages.repeated_passages(docs).count() == 0
+
+
+def test_windows_of_one_key_are_compared_in_parts(spark, monkeypatch):
+    rows = np.array([[1] * 9 + [2] * 2, [5, 6, 5, 6, 7, 7, 5, 6, 8, 5, 5], range(11), [0] * 11])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, i : i + 2]], names=["key", "context", "doc", "window"]) for i in range(0, 11, 2)]
+    want = {(d, 0) for d in range(1, 9)} | {(3, 1), (7, 1), (5, 4), (10, 9)}
+    for size in (2, 5, 100):
+        monkeypatch.setattr(repeated_passages, "_ROWS", size)
+        assert {(r["doc"], r["other"]) for b in repeated_passages._meet(iter(batches)) for r in b.to_pylist()} == want
+
+
+def test_cut_repeats_with_clashing_columns_and_odd_rows(spark):
+    passage = prose(950, 60)
+    rows = [(1, passage, "a", "b"), (2, f"{prose(951, 9)} {passage}", "a", "b"), (2, f"{prose(951, 9)} {passage}", "a", "b"), (None, passage, "a", "b"), (3, None, "a", "b")]
+    cut = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string, doc string, spans string"))
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").strip()) for r in cut.collect()) == [(0, passage), (1, passage), (2, prose(951, 9)), (2, prose(951, 9)), (3, "")]
+
+
 def test_a_phrase_that_stands_earlier_too_does_not_divide_a_passage():
     draw = np.random.default_rng(2)
     passage, other = draw.integers(1, 1 << 60, 60).astype(np.uint64), draw.integers(1, 1 << 60, 200).astype(np.uint64)
