@@ -54,6 +54,38 @@ def test_near_copies_within_a_crowd_of_less_similar_texts(spark):
     assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {i: i // 2 * 2 for i in range(200)}
 
 
+def test_groups_in_a_family_equal_comparing_all(spark):
+    """Texts with a common template, alike to very different degrees."""
+    draw = random.Random(31)
+    template = prose(30, 160)
+    rows = [(0, template)]
+    for i in range(1, 150):
+        start = edited(rows[draw.randrange(i)][1], *draw.sample(range(150), draw.choice([1, 2, 3])))
+        rows.append((i, start if i % 3 else f"{start} {prose(3000 + i, draw.choice([10, 30, 60]))}"))
+
+    def weights(text):
+        words = text.split()
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    sets, root = {i: weights(t) for i, t in rows}, list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total():
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in found.collect()} == dict(enumerate(root))
+
+
+def test_texts_are_told_apart_by_their_rarest_shingles(spark):
+    sets = [(1, range(100)), (2, [*range(10, 100), *range(200, 210)]), (3, [*range(50), *range(300, 350)]), (4, range(50, 60))]
+    rows = [(i, np.array(s, np.int64).tobytes()) for i, s in sets]
+    found = {}
+    for r in near_duplicates.rarest_shingles(spark.createDataFrame(rows, "doc_id long, shingles binary")).collect():
+        found.setdefault(r["doc"], set()).add(r["band"])
+    assert found.keys() == {1, 2, 4} and found[1] & found[2]  # half of text 3 is its own
+
+
 def test_sketches_estimate_the_probability_jaccard():
     x, y = {1: 2, 2: 1, 3: 1}, {1: 1, 2: 1, 4: 3}
     text = np.repeat([0, 1], 3)
