@@ -381,6 +381,14 @@ SELECT user_id, product_id, max("timestamp") AS last_added_at, CAST(count(*) AS
 FROM still_open GROUP BY user_id, product_id
 """
 
+CART_REMINDERS = SILVER_CTE + """
+, timed AS (SELECT * FROM silver WHERE "timestamp" IS NOT NULL AND product_id <> 'unknown')
+SELECT DISTINCT user_id, product_id, "timestamp" AS added_at FROM timed a
+WHERE event_type = 'add_to_cart' AND "timestamp" < (SELECT max("timestamp") FROM timed) - INTERVAL 5 DAY AND NOT EXISTS (
+  SELECT 1 FROM timed p WHERE p.event_type = 'purchase' AND p.user_id = a.user_id AND p.product_id = a.product_id
+    AND p."timestamp" BETWEEN a."timestamp" AND a."timestamp" + INTERVAL 24 HOUR)
+"""
+
 COHORT_RETENTION = SILVER_CTE + """
 , firsts AS (SELECT user_id, min(date) AS cohort_date FROM silver WHERE date IS NOT NULL GROUP BY user_id),
 sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM firsts GROUP BY cohort_date)

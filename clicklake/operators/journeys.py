@@ -28,23 +28,32 @@ def user_visits(silver: DataFrame) -> DataFrame:
         silver.where(F.col("timestamp").isNotNull())
         .groupBy("user_id", (micros - F.pmod(micros, F.lit(VISIT_GAP_MICROS))).alias("slot"))
         .agg(
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
+            F.min("timestamp").alias("visit_start"),
+            F.max("timestamp").alias("visit_end"),
             F.count(F.lit(1)).alias("events"),
             F.count_if(is_type("page_view")).alias("page_views"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),
             revenue_sum(F.when(is_type(PURCHASE), F.col("price"))).alias("revenue"),
         )
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    starts = slots.withColumn("starts", F.coalesce(pause > VISIT_GAP_MICROS, F.lit(True)).cast("int"))
+    return joined_visits(slots.drop("slot"))
+
+
+def joined_visits(parts: DataFrame) -> DataFrame:
+    """Whole visits from parts of visits, which have the same columns and may overlap.
+
+    Parts of one user that are at most 30 minutes apart belong to one visit.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
+    end_so_far = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("visit_start") - F.unix_micros(end_so_far)
+    starts = parts.withColumn("starts", F.coalesce(pause > VISIT_GAP_MICROS, F.lit(True)).cast("int"))
     return (
         starts.withColumn("visit", F.sum("starts").over(in_order))
         .groupBy("user_id", "visit")
         .agg(
-            F.min("first").alias("visit_start"),
-            F.max("last").alias("visit_end"),
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
             *[F.sum(c).alias(c) for c in ("events", "page_views", "purchases")],
             revenue_sum("revenue").alias("revenue"),
         )

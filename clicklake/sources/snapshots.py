@@ -67,11 +67,17 @@ class SnapshotTable:
 
     def manifest(self, version: int | None = None) -> dict[str, str]:
         """Partition value -> data folder (relative to the root) at a version, latest by default."""
+        return dict(self._commit_file(version).get("parts", {}))
+
+    def last_operation(self) -> str | None:
+        """What the latest commit says it was made by."""
+        return self._commit_file(None).get("operation")
+
+    def _commit_file(self, version: int | None) -> dict:
         v = self.version() if version is None else version
         if v is None:
             return {}
-        text = fs.read_text(self.spark, f"{self._commits_dir()}/{v:0{_VERSION_WIDTH}d}.json")
-        return dict(json.loads(text)["parts"])
+        return json.loads(fs.read_text(self.spark, f"{self._commits_dir()}/{v:0{_VERSION_WIDTH}d}.json"))
 
     def exists(self) -> bool:
         return self.version() is not None

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicklake import schemas
 from clicklake.functions import has_ids, landing_date, parse_event_time, utc_date
@@ -80,6 +80,11 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a query from its checkpoint on until it has read all that has arrived."""
+    _run(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 # ----- append-only layers -----------------------------------------------------------------------
 def stream_parse_lines(lines: DataFrame, out_root: str, checkpoint: str) -> None:
     """Parse landed lines as they arrive into raw event rows, appended by landing day."""

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from clicklake import schemas
 from clicklake.operators import clean, marts
+from clicklake.operators.journeys import user_visits
 from clicklake.plans import publish
 from clicklake.operators.quality import days_frame
 from clicklake.sources import lake, tables
 from clicklake.sources.warehouse import Warehouse
+from clicklake.streaming import journeys
 from clicklake.streaming import queries as sq
 from compare import assert_same_rows
 from conftest import data_root
@@ -239,3 +241,64 @@ def test_replayed_batch_adds_no_rows_to_a_file_sink(spark, landing, scratch):
     sq.stream_clean(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=5), out, ck)
     after = spark.read.schema(schemas.SILVER_SCHEMA).parquet(out).count()
     assert after == before == clean.to_silver(raw).count()
+
+
+def test_visits_stay_current_across_batches_restarts_and_replays(spark, landing, scratch):
+    table = journeys.visit_table(spark, f"{scratch}/visits")
+    ck = f"{scratch}/ck"
+    raw = _two_runs(spark, landing, lambda s: journeys.stream_user_visits(clean.to_silver(s), table, ck))
+    expected = _rows(user_visits(clean.to_silver(raw)), table.schema)
+    assert_same_rows(_rows(table.read(), table.schema), expected)
+    version = table.version()
+    _drop_last_commit(ck)
+    source = f"{landing[3]}/{max((f for f in os.listdir(landing[3]) if f.startswith('source-')), key=lambda f: int(f[7:]))}"
+    journeys.stream_user_visits(clean.to_silver(sq.event_stream(spark, source, glob="*.parquet", max_files_per_trigger=2)), table, ck)
+    assert table.version() == version
+    assert_same_rows(_rows(table.read(), table.schema), expected)
+
+
+def _stream_of(spark, folder, batches):
+    """Each list of events arrives as a batch of its own."""
+    from rows import raw_frame
+
+    os.makedirs(f"{folder}/events")
+    for i, events in enumerate(batches):
+        raw_frame(spark, events).coalesce(1).write.parquet(f"{folder}/staged/b{i}")
+    _land_files(f"{folder}/staged", f"{folder}/events")
+    return clean.to_silver(sq.event_stream(spark, f"{folder}/events", glob="*.parquet", max_files_per_trigger=1))
+
+
+def test_a_late_event_joins_two_visits_and_a_very_late_one_is_ignored(spark, scratch):
+    from rows import event
+
+    at = "2024-03-{}:00.000Z".format
+    batches = [
+        [event("a", "u", timestamp=at("05T23:20")), event("b", "u", timestamp=at("06T00:15"))],
+        [event("c", "u", timestamp=at("05T23:50")), event("d", "v", timestamp=at("12T10:00"))],
+        [event("e", "u", timestamp=at("06T00:20")), event("f", "v", timestamp=at("12T10:30"))],
+    ]
+    table = journeys.visit_table(spark, f"{scratch}/visits")
+    journeys.stream_user_visits(_stream_of(spark, scratch, batches), table, f"{scratch}/ck")
+    got = {(r["user_id"], f"{r['visit_start']:%d %H:%M}", f"{r['visit_end']:%d %H:%M}", r["events"]) for r in table.read().collect()}
+    assert got == {("u", "05 23:20", "06 00:15", 3), ("v", "12 10:00", "12 10:30", 2)}
+    assert table.read(0).count() == 2  # before the late event came
+
+
+def test_open_carts_are_reported_once_no_purchase_can_follow(spark, scratch):
+    from rows import event
+
+    def on(event_id, kind, time, product="p1"):
+        return event(event_id, "u", event_type=kind, timestamp=f"2024-03-{time}.000Z", product_id=product)
+
+    batches = [
+        [on("a", "add_to_cart", "01T10:00:00"), on("b", "add_to_cart", "01T10:00:00"), on("c", "add_to_cart", "01T11:00:00", "p2"), on("d", "add_to_cart", "01T12:00:00", "p3")],
+        [on("e", "page_view", "05T09:00:00")],
+        # Bought exactly a day later, and a second too late; both arrive late.
+        [on("f", "purchase", "02T11:00:00", "p2"), on("g", "purchase", "02T12:00:01", "p3")],
+        # Only page views move the time on; the cart add of 10:00 on the 2nd is exactly five days old.
+        [on("h", "add_to_cart", "02T10:00:00", "p4"), on("i", "page_view", "07T10:00:00")],
+    ]
+    out = f"{scratch}/reminders"
+    journeys.stream_cart_reminders(_stream_of(spark, scratch, batches), out, f"{scratch}/ck")
+    got = sorted((r["product_id"], f"{r['added_at']:%d %H}") for r in spark.read.parquet(out).collect())
+    assert got == [("p1", "01 10"), ("p3", "01 12")]
