@@ -3,13 +3,14 @@
 Every paragraph earns points for its length and its commas and passes them on to its ancestors: all to
 its parent, half to the next, less to those above. Points are discounted by the share of a container's
 text that stands in links. The best container is kept, with the rest of the article or main element
-around it apart from lists of links. Without such an element, those siblings are kept that score nearly
-as well or hold a real paragraph.
+around it apart from lists of links within the site; links to other sites are its sources. Without such
+an element, those siblings are kept that score nearly as well, are headings or hold a sentence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -27,26 +28,32 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new block of the same kind ends.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id and role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
-    r"notice|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.I,
+#: Words in class, id and role that name what is never part of an article.
+BESIDE = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|modal|newsletter|notice|pagination|popup|promo\w*|"
+    r"related|replies|reply|respond|share|sharing|social|sponsor\w*|subscribe"
 )
+#: Words that name the page's frame. Wrappers around everything have such names, too.
+FRAME = re.compile(r"footer|header|masthead|menu|nav\w*|sidebar|toolbar|widget")
+#: With one of these in it, a name such as ``has-sidebar`` tells of something elsewhere.
+ELSEWHERE = frozenset("closed disabled enabled has have hide is no not open with without".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_HEADING = re.compile("h[1-6]")
+_OTHER_SITE = re.compile(r"\bhref\s*=\s*[\"']?\s*(?:https?:)?//", re.I)
+#: What is left of an element: everything, only its headings (an article's own header), or nothing.
+KEPT, HEADINGS, DROP = range(3)
 
 
 class Node:
-    __slots__ = ("blocks", "chars", "children", "dropped", "link_chars", "parent", "score", "tag")
+    __slots__ = ("blocks", "chars", "children", "dropped", "frame", "link_chars", "parent", "score", "site_link_chars", "tag")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: int, frame: bool = False):
+        self.tag, self.parent, self.dropped, self.frame = tag, parent, dropped, frame
         self.children: list[Node] = []
         self.blocks: list[tuple[int, str]] = []  # (place in the page, text)
         self.score = 0.0
-        self.chars = self.link_chars = 0
+        self.chars = self.link_chars = self.site_link_chars = 0  # text, in links, in links within the site
 
     def above(self) -> Iterator[Node]:
         node = self.parent
@@ -55,14 +62,37 @@ class Node:
             node = node.parent
 
 
+def _named(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes hide it or name it as none of the article, and as part of the frame."""
+    beside = frame = False
+    for found in _ATTRIBUTE.finditer(attributes):
+        name, value = found[1].lower(), (found[2] or found[3] or found[4] or "").lower()
+        if name in ("class", "id", "role"):
+            for words in (re.split("[-_]+", token) for token in value.split()):
+                if ELSEWHERE.isdisjoint(words):
+                    beside |= any(BESIDE.fullmatch(w) for w in words)
+                    frame |= any(FRAME.fullmatch(w) for w in words)
+        elif name == "hidden" and value != "until-found" or name == "aria-hidden" and value == "true":
+            beside = True
+        elif name == "style" and re.search(r"display\s*:\s*none", value):
+            beside = True
+    return beside, frame
+
+
 def _parse(html: str) -> Node:
     """The tree of block elements; unclosed and misplaced tags are borne with."""
-    root = node = Node("html", None, False)
+    root = node = Node("html", None, KEPT)
+    opened: Counter[str] = Counter()  # elements around the current place, by tag
     buffer: list[str] = []
-    place, at, links, link_chars = 0, 0, 0, 0
+    place, at, links, link_chars, site_link_chars = 0, 0, 0, 0, 0
+
+    def leave() -> None:
+        nonlocal node
+        opened[node.tag] -= 1
+        node = node.parent
 
     def flush() -> None:
-        nonlocal place, link_chars
+        nonlocal place, link_chars, site_link_chars
         if buffer:
             text = " ".join(unescape("".join(buffer)).split())
             buffer.clear()
@@ -70,8 +100,9 @@ def _parse(html: str) -> Node:
                 node.blocks.append((place, text))
                 node.chars += len(text)
                 node.link_chars += min(link_chars, len(text))
+                node.site_link_chars += min(site_link_chars, len(text))
                 place += 1
-        link_chars = 0
+        link_chars = site_link_chars = 0
 
     while at < len(html):
         found = _TOKEN.search(html, at)
@@ -79,6 +110,7 @@ def _parse(html: str) -> Node:
         if text:
             buffer.append(text)
             link_chars += len(text) if links else 0
+            site_link_chars += len(text) if links == 1 else 0
         if found is None:
             break
         at = found.end()
@@ -87,31 +119,36 @@ def _parse(html: str) -> Node:
         closing, tag, attributes = bool(found[1]), found[2].lower(), found[3]
         if tag in INLINE:
             if tag == "a":
-                links = 0 if closing else 1
+                links = 0 if closing else 2 if _OTHER_SITE.search(attributes) else 1
             elif tag == "br":
                 buffer.append(" ")
             continue
         flush()
         links = 0
         if closing:
-            ancestor = node
-            while ancestor is not None and ancestor.tag != tag:
-                ancestor = ancestor.parent
-            if ancestor is not None and ancestor.parent is not None:
-                node = ancestor.parent
+            if opened[tag]:
+                while node.tag != tag:
+                    leave()
+                leave()
             continue
         ends = SELF_CLOSING.get(tag, ())
-        while node.parent is not None and (node.tag == "p" or re.fullmatch("h[1-6]", node.tag) and tag[0] == "h" and tag[1:].isdigit() or node.tag in ends):
-            node = node.parent
+        while node.parent is not None and (node.tag == "p" or _HEADING.fullmatch(node.tag) and _HEADING.fullmatch(tag) or node.tag in ends):
+            leave()
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if tag in VOID:
             continue
-        names = " ".join(_NAMES.findall(attributes)).replace('"', " ").replace("'", " ") if attributes else ""
-        furniture = tag not in ("html", "body", "article", "main") and bool(names and FURNITURE.search(names) or attributes and _HIDDEN.search(attributes))
-        child = Node(tag, node, node.dropped or tag in DROPPED or furniture)
+        beside, frame = _named(attributes) if attributes and tag not in ("html", "body", "article", "main") else (False, False)
+        if tag == "header" and (opened["article"] or opened["main"]) and not beside:
+            dropped = max(node.dropped, HEADINGS)
+        elif tag in DROPPED or beside:
+            dropped = DROP
+        else:
+            dropped = KEPT if node.dropped == HEADINGS and _HEADING.fullmatch(tag) else node.dropped
+        child = Node(tag, node, dropped, frame and tag != "header")
+        opened[tag] += 1
         node.children.append(child)
         node = child
     flush()
@@ -128,10 +165,36 @@ def _nodes(root: Node) -> list[Node]:
     return found
 
 
+def _drop_frame(nodes: list[Node]) -> None:
+    """Empty the elements named as the page's frame, but for those around the article.
+
+    Such a one holds most of the text that isn't in links, and every article or main element.
+    """
+    if not any(node.frame for node in nodes):
+        return
+    held = {id(n): (n.chars - n.link_chars, int(n.tag in ("article", "main") and not n.dropped)) for n in nodes}
+    for node in reversed(nodes[1:]):
+        held[id(node.parent)] = tuple(map(sum, zip(held[id(node.parent)], held[id(node)], strict=True)))
+    text, articles = held[id(nodes[0])]
+    for node in nodes:
+        own_text, own_articles = held[id(node)]
+        if node.parent is not None and node.parent.dropped == DROP or node.frame and (own_text <= text / 2 or own_articles < articles):
+            node.dropped = DROP
+            node.blocks, node.chars, node.link_chars, node.site_link_chars = [], 0, 0, 0
+
+
+def _reads_as_text(node: Node) -> bool:
+    """Whether an element beside the best container is a heading or holds a sentence in a paragraph."""
+    if _HEADING.fullmatch(node.tag):
+        return node.link_chars == 0
+    return node.link_chars < node.chars / 4 and any(n.tag == "p" and n.blocks and n.blocks[-1][1][-1] in ".!?" for n in _nodes(node))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block, in page order; empty if the page has no text."""
     root = _parse(html or "")
     nodes = _nodes(root)
+    _drop_frame(nodes)
     for node in nodes:
         for _, text in node.blocks:
             points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -145,6 +208,7 @@ def main_text(html: str | None) -> str:
         if node.parent is not None:
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
+            node.parent.site_link_chars += node.site_link_chars
     best, score = root, -1.0
     for node in nodes:
         node.score *= 1 - node.link_chars / max(node.chars, 1)
@@ -155,14 +219,13 @@ def main_text(html: str | None) -> str:
     if around and best.tag != around:
         node = best
         while node.tag != around:
-            kept += [n for n in node.parent.children if n is not node and n.link_chars <= n.chars / 2]
+            kept += [n for n in node.parent.children if n is not node and n.site_link_chars <= n.chars / 2]
             node = node.parent
             loose += node.blocks
     elif best.parent is not None:
         for node in best.parent.children:
-            density = node.link_chars / max(node.chars, 1)
-            paragraph = node.tag == "p" and (node.chars > 80 and density < 0.25 or 0 < node.chars and density == 0 and node.blocks[-1:] and node.blocks[-1][1][-1:] in ".!?")
-            if node is not best and not node.dropped and (node.score >= max(10, 0.2 * score) or paragraph):
+            long = node.tag == "p" and node.chars > 80 and node.link_chars < node.chars / 4
+            if node is not best and not node.dropped and (node.score >= max(10, 0.2 * score) or long or _reads_as_text(node)):
                 kept.append(node)
     blocks = [block for top in kept for node in _nodes(top) for block in node.blocks] + loose
     return "\n".join(text for _, text in sorted(blocks))
