@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RANGE_BYTES = 8 << 20
+#: Tasks that the ranges of very large archives are dealt out to.
+MOST_TASKS = 20_000
 BLOCK_BYTES = 256 << 10
 #: The first bytes of a gzip member that holds deflated data.
 GZIP_START = b"\x1f\x8b\x08"
@@ -85,7 +87,9 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     copies = earlier_copies(pages, least_bytes)
-    joined = pages.withColumn("digest", F.sha1("html")).join(copies, ["page_id", "digest"], "left").drop("digest")
+    joined = pages.withColumn("digest", F.sha1("html")).join(copies, ["page_id", "digest"], "left")
+    # As text: pandas turns numbers beside nulls into floats, which can't tell large ids apart.
+    joined = joined.select(F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to"))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         target, path, name, size, records = None, "", f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, 0
@@ -194,5 +198,6 @@ def read_warc(archives: DataFrame, payloads: bool = True, range_bytes: int = RAN
                             out, held = [], 0
                 yield pd.DataFrame(out, columns=names)
 
-    return ranges.repartition("path", "start").mapInPandas(read, columns)
+    # A range is a few bytes here and megabytes in its archive, so the number of tasks can't follow from these rows' size.
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS))).mapInPandas(read, columns)
 
