@@ -61,19 +61,37 @@ def matched_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("host", "path", "best.rule", "best.verdict")
 
 
+def _linked(to: Column, host: Column, path: Column) -> Column:
+    """The full address that a link on a page leads to."""
+    site = F.concat(F.lit("http://"), host)
+    folder = F.regexp_extract(path, r"(?s)^(.*/)", 1)
+    relative = F.concat(F.when(folder == "", "/").otherwise(folder), to)
+    names = F.split(F.regexp_extract(relative, r"^/([^?#]*)", 1), "/")
+    # ``..`` takes the folder before it away.
+    steps = F.aggregate(
+        F.filter(names, lambda n: n != "."), F.array().cast("array<string>"),
+        lambda a, n: F.when(n == "..", F.slice(a, F.lit(1), F.greatest(F.size(a) - 1, F.lit(0)))).otherwise(F.concat(a, F.array(n))),
+    )
+    return (
+        F.when(to.startswith("//"), F.concat(F.lit("http:"), to))
+        .when(to.startswith("/"), F.concat(site, to))
+        .when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), to)
+        .when(to.rlike("^[?#]"), F.concat(site, path))
+        .otherwise(F.concat(site, F.lit("/"), F.array_join(steps, "/")))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(src, dst) between addresses of one page: a url and its address without scheme, query and
     fragment, and that address and those of its canonical and refresh links."""
     address = F.concat(host_of(F.col("url")), path_of(F.col("url")))
-    known = pages.where(address != "").select("url", host_of(F.col("url")).alias("host"), address.alias("address"), "html")
+    known = pages.where(address != "").select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address.alias("address"), "html")
     variants = known.select(F.col("url").alias("src"), F.col("address").alias("dst"))
     targets = known.select(
-        "host", "address",
-        F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))).alias("to"),
+        "host", "path", "address",
+        F.explode(F.concat(*[F.regexp_extract_all("html", F.lit(link), F.lit(1)) for link in (_CANONICAL, _REFRESH)])).alias("to"),
     ).where("to <> ''")
-    full = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to")
-    ).otherwise(F.col("to"))
+    full = _linked(F.col("to"), F.col("host"), F.col("path"))
     named = targets.select(F.col("address").alias("src"), F.concat(host_of(full), path_of(full)).alias("dst")).where("dst <> ''")
     return variants.unionAll(named)
 
