@@ -47,6 +47,13 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"<|im_start|>{escape(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
 
 
+def _check_each_turn_alone(template: Template, turns: list[Turn]) -> None:
+    """Hold a template's declaration against its output for the first turns of a long conversation."""
+    first, second, whole = template(turns[:1]), template(turns[:2]), template(turns)
+    if template([turns[0], *turns[2:]]) != first + whole[len(second) :]:
+        raise ValueError("the template is marked with each_turn_alone, but a turn's text depends on other turns")
+
+
 class Rendered(NamedTuple):
     text: str  # what this turn adds to the conversation's text
     start: int  # where its content starts and ends in that, in code points
@@ -72,10 +79,14 @@ def render_turn(template: Template, history: list[Turn], turn: Turn, before: str
     return Rendered(after[kept:], at - kept, len(after) - kept - (len(marked) - at - 1), rewrites), after
 
 
-def _conversations(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator]]:
-    """Rows by conversation, read as they come; no conversation is held in memory."""
+def _conversations(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, Iterator]]:
+    """Rows by conversation, read as they come; no conversation is held in memory.
+
+    ``conv_id`` comes as text: beside nulls, pandas turns numbers into floats, which can't tell large ids
+    apart, and whose nulls aren't equal.
+    """
     rows = (row for frame in frames for row in frame.itertuples(index=False))
-    return groupby(rows, key=lambda row: row.conv_id)
+    return groupby(rows, key=lambda row: None if pd.isna(row.conv_id) else int(row.conv_id))
 
 
 def format_conversations(conversations: DataFrame, template: Template = marked_turns, trained_role: str = "assistant") -> DataFrame:
@@ -99,9 +110,11 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
             for position, row in enumerate(rows):
                 turn = (row.role, row.text)
                 done, before = render_turn(template, history, turn, before, row.role == trained_role)
-                out.append((None if pd.isna(conv) else int(conv), position, row.role, *done))
+                out.append((conv, position, row.role, *done))
                 history.append(turn)
                 if shorten and len(history) > CONTEXT_TURNS + 1:
+                    if position == CONTEXT_TURNS + 1:
+                        _check_each_turn_alone(template, history)
                     del history[1]
                     before = template(history)
                 if len(out) >= 2000:
@@ -109,7 +122,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
                     out = []
         yield _frame(out, FORMATTED)
 
-    return _ordered(conversations).mapInPandas(render, _schema(FORMATTED))
+    return _ids_as_text(_ordered(conversations)).mapInPandas(render, _schema(FORMATTED))
 
 
 FORMATTED = {"conv_id": "long", "position": "long", "role": "string", "text": "string", "loss_start": "long", "loss_end": "long", "rewrites": "boolean"}
@@ -121,8 +134,12 @@ def _schema(columns: dict[str, str]) -> str:
 
 
 def _frame(rows: list[tuple], columns: dict[str, str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=list(columns))
-    return frame.astype({name: "Int64" for name, kind in columns.items() if kind == "long"})
+    values = zip(*rows, strict=True) if rows else [()] * len(columns)
+    return pd.DataFrame({name: pd.array(v, "Int64") if kind == "long" else list(v) for (name, kind), v in zip(columns.items(), values, strict=True)})
+
+
+def _ids_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.col("conv_id").cast("string"))
 
 
 def _ordered(conversations: DataFrame) -> DataFrame:
@@ -149,10 +166,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 loss.update(trained.encode())
                 n, loss_chars, chars = n + 1, loss_chars + len(trained), chars + len(row.text)
                 rewrites |= bool(row.rewrites)
-            out.append((None if pd.isna(conv) else int(conv), n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, rewrites))
+            out.append((conv, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, rewrites))
             if len(out) >= 2000:
                 yield _frame(out, DIGESTS)
                 out = []
         yield _frame(out, DIGESTS)
 
-    return formatted.mapInPandas(digest, _schema(DIGESTS))
+    return _ids_as_text(formatted).mapInPandas(digest, _schema(DIGESTS))
