@@ -59,6 +59,16 @@ def smallest_shingles(items: DataFrame, min_containment: float = MIN_CONTAINMENT
     return runs.select("anchor", (F.array_position("run_words", F.col("anchor")) - 1).cast("int").alias("offset"), "size", F.col("run.hash").alias("hash"), "item_id").distinct()
 
 
+def surroundings(placed: DataFrame) -> DataFrame:
+    """``placed`` (doc_id, doc_words, at, anchor) with no more words than a shingle around the anchor can have.
+
+    This is what a shuffle by word should carry, not a text's words once for each of them.
+    """
+    before = F.least("at", F.lit(SHINGLE_WORDS - 1))
+    around = F.slice("doc_words", F.col("at") - before + 1, before + SHINGLE_WORDS)
+    return placed.select("doc_id", around.alias("doc_words"), before.alias("at"), "anchor")
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, item_shingles, shared_shingles, containment) of every item that a document holds.
 
@@ -71,9 +81,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_containment: f
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     items = scratch.keep(item_shingles(benchmark.select("item_id", "text")), "items")
     keys = scratch.keep(smallest_shingles(items, min_containment), "keys")
+    placed = docs.select("doc_id", words_of(F.col("text")).alias("doc_words")).select("doc_id", "doc_words", F.posexplode("doc_words").alias("at", "anchor"))
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    placed = docs.select("doc_id", words_of(F.col("text")).alias("doc_words")).select("doc_id", "doc_words", F.posexplode("doc_words").alias("at", "anchor"))
+    else:
+        placed = surroundings(placed)
     found = placed.join(keys, "anchor").where(
         (F.col("at") >= F.col("offset"))
         & (F.xxhash64(F.slice("doc_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)) + 1, F.col("size"))) == F.col("hash"))
