@@ -1,5 +1,6 @@
 """Text corpus operators against brute force and round trips, on small made-up rows."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicklake.llm import benchmark_overlap, chat, main_text, near_duplicates, packing, paragraph_sketch, repeated_passages, toxicity, url_rules, warc
 from clicklake.llm.scratch import Scratch
@@ -219,12 +221,42 @@ def test_bucket_boundaries_pad_the_least():
     assert size(packing.best_boundaries(longest, counts, 3)) == best
 
 
-def test_likeness_of_paragraph_sketches(spark):
+def test_fingerprints_subtract_and_give_the_differing_paragraphs(spark):
     draw = random.Random(5)
-    sets = [([draw.getrandbits(62) for _ in range(a)], [draw.getrandbits(62) for _ in range(b)], [draw.getrandbits(62) for _ in range(s)]) for a, b, s in [(0, 0, 0), (1, 0, 0), (3, 4, 5), (0, 0, 9), (150, 80, 200)]]
-    pairs = spark.createDataFrame([(i, a + s, s + b) for i, (a, b, s) in enumerate(sets)], "id long, one array<long>, two array<long>")
-    found = {r["id"]: r["likeness"] for r in paragraph_sketch.paragraph_likeness(pairs, Scratch(spark, "test")).collect()}
-    assert found == pytest.approx({i: len(s) / len(a + b + s) if a + b + s else 1.0 for i, (a, b, s) in enumerate(sets)})
+    sizes = [(0, 0, 0), (1, 0, 0), (0, 1, 3), (2, 3, 10), (5, 5, 500), (9, 9, 1), (40, 2, 7), (300, 200, 100), (0, 0, 2000), (3000, 1, 5)]
+    sets = [[[draw.getrandbits(63) for _ in range(n)] for n in each] for each in sizes]
+    rows = [(i, a + s, s + b) for i, (a, b, s) in enumerate(sets)]
+    stored = spark.createDataFrame(rows, "id long, one array<long>, two array<long>").select(
+        "*", paragraph_sketch.fingerprint(F.col("one")).alias("one_print"), paragraph_sketch.fingerprint(F.col("two")).alias("two_print")
+    )
+    found = {r["id"]: r for r in paragraph_sketch.compare(stored, Scratch(spark, "test")).collect()}
+    for i, (a, b, s) in enumerate(sets):
+        assert (sorted(found[i]["only_one"]), sorted(found[i]["only_two"])) == (sorted(a), sorted(b))
+        assert found[i]["likeness"] == pytest.approx(len(s) / len(a + b + s) if a + b + s else 1.0)
+    # The fingerprints alone give a few differences, however long the texts are.
+    alone = stored.where("id in (1, 2, 3, 4, 8)").select("id", paragraph_sketch.peel(paragraph_sketch.subtract(F.col("one_print"), F.col("two_print"))).alias("left"))
+    for r in alone.collect():
+        assert (r["left"]["cells"], sorted(r["left"]["first"]), sorted(r["left"]["second"])) == ([], sorted(sets[r["id"]][0]), sorted(sets[r["id"]][1]))
+
+
+def test_fingerprints_of_texts_and_their_edited_versions(spark):
+    def pieces(text):
+        return {p for line in (text or "").split("\n") for p in [line[:32], *(line[i : i + 200] for i in range(32, len(line), 200))] if p}
+
+    def likeness(a, b):
+        return len(pieces(a) & pieces(b)) / len(pieces(a) | pieces(b)) if pieces(a) | pieces(b) else 1.0
+
+    long = "\n".join(prose(i, 60) for i in range(80))
+    texts = [long, long.replace("a", "o", 9), "One short paragraph, long enough for two pieces.", None, "", "é\n\né", long]
+    edited = [t and t[: len(t) // 2] + "X" * 9 for t in texts]
+    rows = [(i, (i + 1) % 7 if i else 99, t, e, "x") for i, (t, e) in enumerate(zip(texts, edited, strict=True))]
+    found = {r["doc_id"]: r for r in paragraph_sketch.fingerprints(spark.createDataFrame(rows, "doc_id long, next_id long, text string, edited string, own string")).collect()}
+    for i, following, text, changed, _ in rows:
+        assert found[i]["near_edited"] == pytest.approx(likeness(text, changed))
+        assert found[i]["near_next"] == (None if following == 99 else pytest.approx(likeness(text, texts[following])))
+        assert found[i]["edited_sha256"] == hashlib.sha256((changed or "").encode()).hexdigest()
+    assert found[2]["near_edited"] == 0 and found[0]["near_edited"] > 0.4
+    assert found[0]["fingerprint"] == found[6]["fingerprint"] != found[1]["fingerprint"] and found[3]["fingerprint"] == found[4]["fingerprint"]
 
 
 def test_chat_round_trip_and_rewritten_history(spark):
@@ -285,3 +317,82 @@ def test_archives_read_back_by_small_ranges(spark, scratch):
     assert {i for i, r in by_id.items() if r["record_type"] == "revisit"} == {i for i in range(3, 40, 3)}
     assert all(by_id[i]["payload_bytes"] == len((t or "").encode()) for i, _, t in pages)
     assert all(bytes(by_id[i]["payload"]).decode() == (t or "") for i, _, t in pages if by_id[i]["record_type"] == "response")
+
+
+def test_conversations_without_an_id_and_with_large_ids(spark):
+    # Made-up turns.
+    big = 9007199254740993
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (big, 0, "user", "c"), (big - 1, 0, "assistant", "d")]
+    read = chat.conversation_digests(chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)))
+    found = {r["conv_id"]: (r["n_turns"], r["turns_sha256"], r["loss_sha256"]) for r in read.collect()}
+
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert found == {None: (2, sha("user\na\nassistant\nb\n"), sha("b")), big: (1, sha("user\nc\n"), sha("")), big - 1: (1, sha("assistant\nd\n"), sha("d"))}
+
+
+def test_a_wrong_declaration_of_a_template_is_noticed():
+    turns = [("user", str(i)) for i in range(18)]
+    chat._check_each_turn_alone(chat.marked_turns, turns)
+    with pytest.raises(ValueError):
+        chat._check_each_turn_alone(lambda turns: "".join(f"{i}{text}" for i, (_, text) in enumerate(turns)), turns)
+
+
+ARTICLE = "<p>A paragraph, with commas, that says something.</p><p>Another one follows it.</p>"
+LINES = ["A paragraph, with commas, that says something.", "Another one follows it."]
+
+
+@pytest.mark.parametrize("around", ["overflow-hidden", "content has-sidebar", "layout sidebar-right", "site-header-wrapper", "comments-open"])
+def test_wrappers_named_like_furniture_keep_the_article(around):
+    for inner in (f"<article>{ARTICLE}</article>", f"<div>{ARTICLE}</div>"):
+        page = f'<body><div class="sidebar"><p>Beside it.</p></div><div class="{around}">{inner}<div class="menu"><p>Menu.</p></div></div><div hidden>Unseen.</div></body>'
+        assert main_text.main_text(page).split("\n") == LINES
+
+
+def test_headlines_sources_and_short_sections_stay():
+    page = f'<body><header><h1>Site</h1></header><article><header><h1>Headline</h1><p>By someone</p></header><div>{ARTICLE}</div><ul><li><a href="https://a.example/b">A source</a></ul><ul><li><a href="/more">More</a></ul></article></body>'
+    assert main_text.main_text(page).split("\n") == ["Headline", *LINES, "A source"]
+    page = f"<body><div><h1>Headline</h1><div>{ARTICLE * 3}</div><div><h2>Short</h2><p>A short section.</p></div><div><a href=/more>More</a></div></div></body>"
+    assert main_text.main_text(page).split("\n") == ["Headline", *LINES * 3, "Short", "A short section."]
+
+
+def test_pages_in_odd_rows(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(empty).count() == url_rules.judge_pages(empty, url_rules.policy_table(spark)).count() == 0
+    twice = spark.createDataFrame([(1, "http://a.de/de/", "<p>Text.")] * 2 + [(None, None, None)], empty.schema)
+    assert [r["text"] for r in main_text.extract_main_text(twice).orderBy("page_id").collect()] == ["", "Text.", "Text."]
+    assert url_rules.judge_pages(twice, url_rules.policy_table(spark)).count() == 3
+
+
+def test_relative_and_repeated_links_name_aliases(spark):
+    def page(i, url, *links):
+        return (i, url, "".join(f'<link rel="canonical" href="{link}">' for link in links))
+
+    pages = [page(1, "http://a.example.com/", "de/x"), page(2, "http://a.example.com/s/t", "../de/./x?q"), page(3, "http://b.net/", "/other", "http://a.example.com/de/x"), page(4, "http://a.example.com/s/", "de/x"), page(5, "http://a.example.com/u", "mailto:x"), page(6, "http://a.example.com/de/x")]
+    judged = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), url_rules.policy_table(spark))
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block"}
+
+
+def test_many_tasks_read_archives_and_large_ids_stay(spark, scratch):
+    big = 1152921504606846977
+    rows = [(big + i, f"http://a.net/{i}", "same" if i < 2 else prose(i, 200)) for i in range(60)] + [(big + 1, "http://a.net/1", "same")]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc").write.parquet(f"{scratch}/archives")
+    records = warc.read_warc(spark.read.parquet(f"{scratch}/archives"), range_bytes=2000)
+    read = records.withColumn("task", F.spark_partition_id()).collect()
+    assert len(read) == 61 and len({r["task"] for r in read}) > 4
+    assert [(r["record_id"], r["payload_digest"]) for r in read if r["refers_to"] == f"<urn:x-page:{big}>"] == [(f"<urn:x-page:{big + 1}>", warc.payload_digest(b"same"))] * 2
+
+
+def test_many_benchmark_items_meet_documents_by_a_shuffle(spark, docs, monkeypatch):
+    long = docs.where("doc_id = 12").first()["text"].split()
+    items = spark.createDataFrame([(1, " ".join(long[:6])), (2, " ".join(long[-7:])), (3, long[50]), (4, edited(" ".join(long[100:130]), 29))], "item_id long, text string")
+    want = sorted(benchmark_overlap.benchmark_overlaps(docs, items).collect())
+    monkeypatch.setattr(benchmark_overlap, "BROADCAST_ROWS", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(benchmark_overlap.benchmark_overlaps(docs, items).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {(r["doc_id"], r["item_id"]) for r in want} >= {(12, 1), (12, 2), (12, 3), (12, 4)}
