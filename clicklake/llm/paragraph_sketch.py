@@ -18,12 +18,13 @@ from clicklake.llm.scratch import Scratch
 PARAGRAPH_CHARS = 200
 #: The beginning of a paragraph counts by itself, so that short texts have more than one piece.
 FIRST_CHARS = 32
-#: Cells of a table's three parts.
-PART_CELLS = 12
-#: More differing paragraphs than this never come out of a table with three parts of 12 cells.
+#: Cells of each of a fingerprint's three parts.
+PART_CELLS = 6
+#: More differing paragraphs than a fingerprint has cells never come out of it.
 MOST_DIFFERING = 3 * PART_CELLS
-#: Paragraphs that one table of a larger comparison is made for.
+#: Paragraphs that one table of a larger comparison is made for, and cells of each of its parts in the first attempt.
 TABLE_PARAGRAPHS = 6
+TABLE_CELLS = 12
 PEEL_ROUNDS = 10
 
 
@@ -44,15 +45,15 @@ def _places(digest: Column, cells: int, attempt: int) -> list[Column]:
 
 
 def fingerprint(digests: Column) -> Column:
-    """A table of 36 cells as text: the number of paragraphs, then each cell's count, digests and checksums."""
+    """A table of 18 cells as text: the number of paragraphs, then each cell's count, digests and checksums."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
 
     def cell(part: int, at: Column) -> Column:
         def add(a: Column, d: Column) -> Column:
-            more = F.struct((a["n"] + 1).alias("n"), a["d"].bitwiseXOR(d).alias("d"), a["c"].bitwiseXOR(_checksum(d)).alias("c"))
-            return F.when(_places(d, PART_CELLS, 0)[part] == at, more).otherwise(a)
+            return F.struct((a["n"] + 1).alias("n"), a["d"].bitwiseXOR(d).alias("d"), a["c"].bitwiseXOR(_checksum(d)).alias("c"))
 
-        return F.aggregate(digests, empty, add, lambda a: F.when(a["n"] == 0, "").otherwise(F.concat_ws(".", a["n"].cast("string"), F.hex(a["d"]), F.hex(a["c"]))))
+        inside = F.filter(digests, lambda d: _places(d, PART_CELLS, 0)[part] == at)
+        return F.aggregate(inside, empty, add, lambda a: F.when(a["n"] == 0, "").otherwise(F.concat_ws(".", a["n"].cast("string"), F.hex(a["d"]), F.hex(a["c"]))))
 
     def table_part(part: int) -> Column:
         return F.transform(F.sequence(F.lit(part * PART_CELLS), F.lit((part + 1) * PART_CELLS - 1)), lambda at: cell(part, at))
@@ -123,7 +124,7 @@ def compare(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, only_one, only_two, likeness): the differing paragraphs' digests, and shared paragraphs over all.
 
     ``pairs`` has id (unique), the fingerprints one_print and two_print, and the digests one and two that
-    they were made of. The fingerprints alone answer for texts that differ in about 25 paragraphs or fewer; the digests
+    they were made of. The fingerprints alone answer for texts that differ in about a dozen paragraphs or fewer; the digests
     are only used to make larger tables for the others. Two texts without paragraphs are alike.
     """
     left = pairs.select("id", "one", "two", "one_print", "two_print", subtract(F.col("one_print"), F.col("two_print")).alias("cells"))
@@ -148,7 +149,7 @@ def _by_larger_tables(pairs: DataFrame, scratch: Scratch) -> DataFrame:
 
     Paragraphs are dealt out to the tables by digest. What still fails is done again with more cells.
     """
-    pending, done, cells, attempt = pairs, None, PART_CELLS, 1
+    pending, done, cells, attempt = pairs, None, TABLE_CELLS, 1
     while True:
         tables = F.ceil((F.col("n1") + F.col("n2") + 1) / TABLE_PARAGRAPHS)
         sides = F.concat(F.transform("one", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("two", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
