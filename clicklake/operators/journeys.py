@@ -162,15 +162,17 @@ def ordered_funnel(silver: DataFrame) -> DataFrame:
     steps = steps.select("user_id", utc_date("timestamp").alias("date"), (F.array_position(F.lit(types), F.col("event_type"))).alias("step"), F.unix_micros("timestamp").alias("at")).distinct()
     dates = F.when(F.col("step") == 1, F.array("date")).otherwise(F.array("date", F.date_sub("date", 1)))
     steps = steps.withColumn("date", F.explode(dates))
-    # Times of the next event of each later step: first for the last step, then for the one before it, and so on.
-    onwards = Window.partitionBy("user_id", "date").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    steps = steps.withColumn("next", F.array().cast("array<bigint>"))
-    for step in range(len(types), 1, -1):
-        here = F.when(F.col("step") == step, F.struct("at", "next"))
-        soonest = F.min(here).over(onwards)
-        steps = steps.withColumn("next", F.when(F.col("step") < step, F.when(soonest.isNull(), F.array().cast("array<bigint>")).otherwise(F.concat(F.array(soonest["at"]), soonest["next"]))).otherwise(F.col("next")))
-    in_time = F.size(F.filter("next", lambda at: at - F.col("at") <= FUNNEL_LIMIT_MICROS))
-    reached = steps.where("step = 1").groupBy("user_id", "date").agg((F.max(in_time) + 1).alias("reached"))
+    # When each later step is reached from here: first from the step before the last, then from the one before it, and so on.
+    # An earlier event of a step never reaches the next ones later. Going back in time, each moment adds to the result so
+    # far; a frame that reaches to the last event would be read anew for each.
+    onwards = Window.partitionBy("user_id", "date").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    last = len(types)
+    steps = steps.withColumns({f"at_{i}": F.when(F.col("step") == i, F.col("at")) for i in range(2, last + 1)})
+    for step in range(last, 1, -1):
+        soonest = {f"at_{i}": F.min(F.when(F.col("step") == step, F.col(f"at_{i}"))).over(onwards) for i in range(step, last + 1)}
+        steps = steps.withColumns({name: F.when(F.col("step") < step, at).otherwise(F.col(name)) for name, at in soonest.items()})
+    in_time = sum((F.when(F.col(f"at_{i}") - F.col("at") <= FUNNEL_LIMIT_MICROS, 1).otherwise(0) for i in range(2, last + 1)), F.lit(1))
+    reached = steps.where("step = 1").groupBy("user_id", "date").agg(F.max(in_time).alias("reached"))
     counts = reached.groupBy("date").agg(*[F.count_if(F.col("reached") >= i).alias(f"n{i}") for i in range(1, len(types) + 1)])
     stages = [F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), F.col(f"n{i}").alias("users")) for i, name, _ in FUNNEL_STAGES]
     each = counts.select("date", "n1", F.explode(F.array(*stages)).alias("s"))

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from rows import event, raw_frame
 
 from clicklake.operators import clean, journeys, summaries
@@ -113,3 +115,16 @@ def test_hot_spots_are_found_among_very_many_values(spark):
     assert per_field == {"user_id": 5, "product_id": 1}
     for r in found:
         assert abs(r["events_est"] - (300_000 if r["value"] == "p" else 600)) <= 0.0002 * 303_000
+
+
+def test_ordered_funnel_of_a_very_busy_user(spark):
+    """A user with 200,000 moments on one date takes time in proportion to them, not to their pairs."""
+    moments = 200_000
+    silver = spark.range(moments).select(
+        F.lit("busy").alias("user_id"), F.element_at(F.lit(TYPES), (F.col("id") % 4 + 1).cast("int")).alias("event_type"),
+        F.timestamp_micros(F.lit(1_709_596_800_000_000) + F.col("id") * 100_000).alias("timestamp"),
+    )
+    started = time.monotonic()
+    found = journeys.ordered_funnel(silver).collect()
+    assert sorted(tuple(r)[1:4:2] for r in found) == [(k, 1) for k in range(1, 5)]
+    assert time.monotonic() - started < 60
