@@ -9,10 +9,11 @@
    comparisons.
 3. Comparisons count shared shingles exactly.
 4. Verified links are joined into groups by connected components.
-5. Where a crowded band still holds several groups, its texts are compared by their rarest shingles: two texts
-   that are 0.8 alike share at least one of the rarest fifth of each one's. A text with more than a fifth of shingles
-   that no other text there has is like none of them. Texts that only share a common passage so never meet. Passes with more and more pivots end
-   when one finds no further link.
+5. Where a crowded band still holds several groups, its texts are described by how they differ from the band's pivot. If
+   two texts are alike but not both like the pivot, they have differences from it in common, such as the same edit. They
+   meet by the rarest of these, so many that no such pair is missed; two that are like the pivot are linked already.
+   Texts far from the pivot meet by their own rarest shingles in the same way. So near copies with edits of their own
+   don't meet each other, and all pairs of a band are decided in one pass.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ BANDS = 20
 BAND_REGISTERS = 5
 #: Texts in a band up to which all are compared with each other.
 SMALL_BAND = 8
-#: How many times more pivots each further pass takes where texts with a rare shingle in common are still in several groups.
-PIVOT_GROWTH = 4
+#: Texts less similar than NEAR_PIVOT to their band's pivot are compared by their own shingles, those more similar than
+#: FAR_FROM_PIVOT by their differences from it. As these overlap by 1 - MIN_SIMILARITY, two similar texts share one way.
+NEAR_PIVOT, FAR_FROM_PIVOT = 0.6, 0.4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX = (1 << 64) - 1
@@ -145,8 +147,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = scratch.keep(docs.mapInArrow(_sketch_batches, "doc_id long, d1 long, d2 long, size long, bands array<long>"), "sketches")
     texts = sketches.groupBy("d1", "d2").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     texts = scratch.keep(texts, "texts")
-    banded = texts.select("doc", "size", F.explode("bands").alias("band"))
-    pairs = scratch.keep(candidate_pairs(banded), "pairs")
+    members = scratch.keep(shared_bands(texts.select("doc", F.explode("bands").alias("band"))), "members")
+    pivots = scratch.keep(crowd_pivots(members), "pivots")
+    pairs = scratch.keep(candidate_pairs(members, pivots), "pairs")
 
     # The texts are shuffled at any size, so that a run's cost follows its input.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -154,20 +157,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = scratch.keep(sets, "shingle_sets")
     groups = connected_components(_links(pairs, sets), scratch)
 
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND).select("band")
-    open_ = scratch.keep(_between_groups(banded.join(crowded, "band", "left_semi"), groups).select("doc").distinct(), "open")
+    open_ = scratch.keep(_between_groups(pivots.where("typical").select("doc", "pivot"), groups), "open")
     if not open_.isEmpty():
-        rarest = scratch.keep(rarest_shingles(sets.join(open_, sets["doc_id"] == open_["doc"], "left_semi")), "rarest")
-        pivots = SMALL_BAND
-        while True:
-            more = scratch.keep(pairs_between_groups(rarest, groups, pivots).join(pairs, ["a", "b"], "left_anti"), f"pairs_{pivots}")
-            links = scratch.keep(_links(more, sets), f"links_{pivots}")
-            if links.isEmpty():
-                break
-            pairs = pairs.unionAll(more)
-            known = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-            groups = connected_components(known.unionAll(links), scratch, f"components_{pivots}")
-            pivots *= PIVOT_GROWTH
+        rest = scratch.keep(rarest_differences(_with_pivots(open_, sets)), "differences")
+        more = scratch.keep(pairs_between_groups(rest).join(pairs, ["a", "b"], "left_anti"), "more_pairs")
+        known = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        groups = connected_components(known.unionAll(_links(more, sets)), scratch, "all_components")
 
     classes = texts.join(groups, texts["doc"] == groups["node"], "left").select("d1", "d2", F.coalesce("component", "doc").alias("group_id"), "copies")
     return sketches.select("doc_id", "d1", "d2").join(classes, ["d1", "d2"]).select("doc_id", "group_id", "copies")
@@ -182,62 +177,109 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return alike.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
-def _between_groups(banded: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``banded`` (doc, band, ...) whose band holds texts of several groups, with their component."""
-    labelled = banded.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    bands = labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
-    return labelled.join(bands.where("lo <> hi").select("band", "n"), "band")
+def _between_groups(pivots: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc, pivot, component) of the texts (doc, pivot) whose pivot has texts of several groups."""
+    labelled = pivots.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    several = labelled.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("pivot")
+    return labelled.join(several, "pivot").select("doc", "pivot", "component")
 
 
-def pairs_between_groups(banded: DataFrame, groups: DataFrame, pivots: int) -> DataFrame:
-    """(a, b) to compare, a < b: texts (doc, size, band) with about so many of their band that are in other groups.
+def _difference_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What tells each text from its pivot, one row for each shingle that only one of them has.
 
-    A hash picks the pivots, the same ones in all bands where it can. In a band of no more texts, all are pivots.
+    With x and y shingles in two texts and d in only one of them, they are alike if d <= (x + y) / 9. The differences of two
+    texts from a pivot therefore share at least half of what is beyond that. ``least`` is how many a text shares
+    with any other that it has to meet if one of both isn't like the pivot, ``least_half`` if the other one isn't.
     """
-    members = _between_groups(banded, groups)
-    place = F.shiftrightunsigned(F.xxhash64("doc", F.lit(pivots)), 11) / float(1 << 53) * F.col("n")
-    chosen = members.where(place < pivots).select("band", F.col("doc").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component").alias("pivot_component"))
-    both = members.join(chosen, "band").where("component <> pivot_component").where(F.least("size", "pivot_size") >= MIN_SIMILARITY * F.greatest("size", "pivot_size"))
-    return both.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
+    names = ["band", "crowd", "doc", "component", "size", "like_pivot", "least", "least_half"]
+    kinds = [pa.int64()] * 5 + [pa.bool_()] + [pa.int64()] * 2
+    for batch in batches:
+        docs, pivots, components = (np.asarray(batch.column(c)) for c in ("doc", "pivot", "component"))
+        elements, counts, facts = [np.zeros(0, np.uint64)], [], []
+        for i, (a, b) in enumerate(zip(batch.column("doc_set"), batch.column("pivot_set"), strict=True)):
+            x, p = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            own, missing = np.setdiff1d(x, p, assume_unique=True), np.setdiff1d(p, x, assume_unique=True)
+            d, shared = len(own) + len(missing), len(x) - len(own)
+            similarity = shared / max(d + shared, 1)
+            ways = []
+            if similarity >= FAR_FROM_PIVOT:
+                half = (d + (len(p) - len(x)) / 9) / 2
+                ways.append((np.concatenate([own, ~missing]), 1, similarity >= MIN_SIMILARITY, half if similarity >= MIN_SIMILARITY else d - len(x) / 4, half))
+            if similarity < NEAR_PIVOT:
+                ways.append((x, 2, False, MIN_SIMILARITY * len(x), MIN_SIMILARITY * len(x)))
+            for found, way, like, least, half in ways:
+                crowd = mix(np.array([pivots[i]], np.int64).view(np.uint64) * _GOLDEN + np.uint64(way))
+                elements.append(mix(found * _GOLDEN + crowd))
+                counts.append(len(found))
+                facts.append((crowd.view(np.int64)[0], docs[i], components[i], len(x), like, max(1, np.ceil(least - 1e-6)), max(1, np.ceil(half - 1e-6))))
+        columns = [np.repeat(np.array(c), counts) for c in zip(*facts, strict=True)] or [np.zeros(0)] * 7
+        columns = [np.concatenate(elements).view(np.int64), *columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def _with_pivots(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts (doc, pivot, component) with their own shingles and the pivot's."""
+    mine = sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("doc_set")).hint("merge")
+    theirs = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_set")).hint("merge")
+    return texts.join(theirs, "pivot").join(mine, "doc").select("doc", "pivot", "component", "doc_set", "pivot_set")
+
+
+def rarest_differences(texts: DataFrame) -> DataFrame:
+    """(band, doc, component, size, like_pivot, half): the differences by which texts with their pivots have to meet.
+
+    They are each text's rarest ones, so many that what is left is too little to be all that two similar texts share.
+    Those that no other text has are left out. ``half`` marks those that are enough to meet a text unlike the pivot.
+    """
+    each = texts.mapInArrow(_difference_batches, "band long, crowd long, doc long, component long, size long, like_pivot boolean, least long, least_half long")
+    shared = each.join(each.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    rarest = shared.groupBy("doc", "crowd").agg(
+        F.array_sort(F.collect_list(F.struct("n", "band"))).alias("shared"), *[F.first(c).alias(c) for c in ("component", "size", "like_pivot", "least", "least_half")]
+    )
+    needed = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - F.col("least") + 1, F.lit(0)).cast("int"))
+    rows = rarest.select("doc", "component", "size", "like_pivot", (F.size("shared") - F.col("least_half")).alias("last"), F.posexplode(needed).alias("at", "difference"))
+    return rows.select("difference.band", "doc", "component", "size", "like_pivot", (F.col("at") <= F.col("last")).alias("half"))
 
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
-        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        columns = [np.concatenate([np.zeros(0, np.int64), *sets]), np.repeat(np.asarray(batch.column("doc_id")), sizes), np.repeat(sizes, sizes)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "doc", "size"])
+def pairs_between_groups(rarest: DataFrame) -> DataFrame:
+    """(a, b) to compare, a < b: texts of different groups that share one of their rarest differences from a pivot."""
+    unlike = rarest.where("not like_pivot").select("band", *[F.col(c).alias(f"my_{c}") for c in ("doc", "component", "size", "half")])
+    other = rarest.where("half").select("band", "doc", "component", "size", "like_pivot")
+    both = unlike.join(other, "band").where("component <> my_component and (like_pivot or (my_half and my_doc < doc))")
+    both = both.where(F.least("size", "my_size") >= MIN_SIMILARITY * F.greatest("size", "my_size"))
+    return both.select(F.least("doc", "my_doc").alias("a"), F.greatest("doc", "my_doc").alias("b")).distinct()
 
 
 def rarest_shingles(sets: DataFrame) -> DataFrame:
-    """(doc, size, band): for each text (doc_id, shingles) the shingles of which any text as similar as asked has one, too.
+    """``rarest_differences`` of texts (doc_id, shingles) without a pivot: the shingles of which any similar text has one, too."""
+    alone = sets.select(F.col("doc_id").alias("doc"), F.lit(0).cast("long").alias("pivot"), F.col("doc_id").alias("component"), F.col("shingles").alias("doc_set"), F.lit(b"").alias("pivot_set"))
+    return rarest_differences(alone)
 
-    Those are its rarest ones, so many that what is left is too little; the ones that no other text has are left out.
-    """
-    each = sets.mapInArrow(_each_shingle, "shingle long, doc long, size long")
-    shared = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
-    shared = shared.groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    needed = F.size("shared") - F.ceil(F.col("size") * MIN_SIMILARITY - 1e-6).cast("int") + 1
-    return shared.withColumn("needed", needed).where("needed > 0").select("doc", "size", F.explode(F.slice("shared", F.lit(1), F.col("needed"))["shingle"]).alias("band"))
+
+def shared_bands(banded: DataFrame) -> DataFrame:
+    """(doc, weight, band, n): the bands (doc, band) that n texts share; the more crowded a text's bands, the higher its weight."""
+    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    placed = banded.join(crowded, "band").groupBy("doc").agg(F.collect_list(F.struct("band", "n")).alias("bands"), F.sum(F.log2("n")).alias("weight"))
+    return placed.select("doc", "weight", F.explode("bands").alias("b")).select("doc", "weight", "b.band", "b.n")
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """(a, b) to compare, a < b, from the texts of each band (doc, band).
+def crowd_pivots(members: DataFrame) -> DataFrame:
+    """(doc, pivot, typical): the two texts that each text of a larger band is compared with.
 
-    All texts of a small band are compared with each other. Those of a larger one are compared with its
-    most typical text, the one whose bands are the most crowded, and with another picked by a hash: a
+    One is its most typical text, the one whose bands are the most crowded, the other is picked by a hash: a
     typical text is close to all others of its group, and each text meets the pivots of all its bands.
     """
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    placed = banded.join(crowded, "band").groupBy("doc").agg(F.collect_list(F.struct("band", "n")).alias("bands"), F.sum(F.log2("n")).alias("weight"))
-    members = placed.select("doc", "weight", F.explode("bands").alias("b")).select("doc", "weight", "b.band", "b.n")
+    large = members.where(F.col("n") > SMALL_BAND)
+    pivots = large.groupBy("band").agg(F.max_by("doc", F.struct("weight", -F.col("doc"))).alias("first"), F.min_by("doc", F.xxhash64("doc", "band")).alias("second"))
+    both = F.array(F.struct(F.col("first").alias("pivot"), F.lit(True).alias("typical")), F.struct(F.col("second").alias("pivot"), F.lit(False).alias("typical")))
+    return large.join(pivots, "band").select("doc", F.explode(both).alias("p")).select("doc", "p.pivot", "p.typical").where("doc <> pivot").distinct()
+
+
+def candidate_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """(a, b) to compare first, a < b: all texts of a small band with each other, those of larger ones with their pivots."""
     small = members.where(F.col("n") <= SMALL_BAND).groupBy("band").agg(F.array_sort(F.collect_list("doc")).alias("docs"))
     rest = F.transform("docs", lambda x, i: F.transform(F.slice("docs", i + 2, SMALL_BAND), lambda y: F.struct(x.alias("a"), y.alias("b"))))
     near = small.select(F.explode(F.flatten(rest)).alias("p")).select("p.a", "p.b")
-    large = members.where(F.col("n") > SMALL_BAND)
-    pivots = large.groupBy("band").agg(F.array(F.max_by("doc", F.struct("weight", -F.col("doc"))), F.min_by("doc", F.xxhash64("doc", "band"))).alias("pivots"))
-    far = large.join(pivots, "band").select("doc", F.explode("pivots").alias("pivot")).where("doc <> pivot")
-    return near.unionAll(far.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))).distinct()
+    return near.unionAll(pivots.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

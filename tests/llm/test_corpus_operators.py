@@ -88,6 +88,25 @@ def test_texts_are_told_apart_by_their_rarest_shingles(spark):
     assert found.keys() == {1, 2, 4} and found[1] & found[2]  # half of text 3 is its own
 
 
+def test_near_copies_meet_by_the_edits_they_share(spark):
+    """Texts like their pivot are linked already; one that isn't only meets those with which it has a difference in common."""
+    def copy(*edits):
+        """Shingles 0 to 99, of which each edit (place, name) replaces five."""
+        gone = {5 * place + k for place, _ in edits for k in range(5)}
+        return sorted(set(range(100)) - gone | {1000 + 5 * name + k for _, name in edits for k in range(5)})
+
+    texts, groups = {0: copy()}, {0: 0}
+    for i in range(1, 101):
+        edits = [((3 * i + k) % 20, 10 * i + k) for k in range(3)]
+        texts |= {i: copy(*edits[:2]), 200 + i: copy(*edits)}  # the second one is like the first, but not like the pivot
+        groups |= {i: 0, 200 + i: 200 + i}
+    rows = [(i, 0, groups[i], np.array(s, np.int64).tobytes(), np.array(texts[0], np.int64).tobytes()) for i, s in texts.items() if i]
+    described = near_duplicates.rarest_differences(spark.createDataFrame(rows, "doc long, pivot long, component long, doc_set binary, pivot_set binary"))
+    found = {tuple(r) for r in near_duplicates.pairs_between_groups(described).collect()}
+    assert {(i, 200 + i) for i in range(1, 101)} <= found
+    assert len(found) < 100 * 200 / 8
+
+
 def test_sketches_estimate_the_probability_jaccard():
     x, y = {1: 2, 2: 1, 3: 1}, {1: 1, 2: 1, 4: 3}
     text = np.repeat([0, 1], 3)
