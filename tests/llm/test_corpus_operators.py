@@ -107,6 +107,17 @@ def test_near_copies_meet_by_the_edits_they_share(spark):
     assert len(found) < 100 * 200 / 8
 
 
+def test_one_text_stays_of_copies_linked_through_others(spark):
+    """Made-up copies with two changed words are like the first text; those with a third one only like such a copy."""
+    template = prose(40, 104)
+    rows = [(0, template)]
+    for i in range(30):
+        places = [5 + (i * 7 + k * 31) % 94 for k in range(3)]
+        rows += [(2 * i + 1, edited(template, *places[:2])), (2 * i + 2, edited(template, *places))]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_sketches_estimate_the_probability_jaccard():
     x, y = {1: 2, 2: 1, 3: 1}, {1: 1, 2: 1, 4: 3}
     text = np.repeat([0, 1], 3)
