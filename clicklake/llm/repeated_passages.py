@@ -10,6 +10,10 @@
    and to the first with which it has twenty words in common. A phrase that very many documents share so costs
    two comparisons for each of them, even if none has more in common with the first.
 3. Verification: of each pair of documents, the joined stretches are compared shingle by shingle.
+4. The rest: a window in which no passage was found may share one with any other document that it meets. Two windows
+   that share a passage have most of its shingles around the least one in common, so they also share one of the rarest
+   of these. By those, such windows are joined to all earlier documents. What the first document has, too, doesn't
+   count: if two windows share nothing else, comparing with the first one was enough.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ _GOLDEN = 0x9E3779B97F4A7C15
 #: How far the words reach that windows must have in common, in shingles from the least one: for any document, and for
 #: one that likely has the whole passage.
 _NEAR, _FAR = (5,), (10, 15)
+#: Shingles that a passage of the least length shares at least with a similar one.
+_SHARED = MIN_SIMILARITY * _WIDTH
+#: Windows with one key up to which a single task joins them by their rarest shingles.
+_CROWD = 4096
 #: Rows that a task holds at a time.
 _ROWS = 1 << 20
 #: Bytes before and after the least shingle are packed in units of 16, up to 1 MB, beside its own place.
@@ -112,9 +120,20 @@ def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "context", "doc", "window"])
 
 
+def _stretches(mine: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+    """From which byte to which two windows with the same least shingle are compared, for both texts."""
+    most = (1 << _BITS) - 1
+    before = np.minimum(mine >> _BITS & most, theirs >> _BITS & most) << _UNIT
+    after = np.minimum(mine & most, theirs & most) << _UNIT
+    at, other_at = mine >> 2 * _BITS, theirs >> 2 * _BITS
+    return [np.maximum(at - before, 0), at + after, np.maximum(other_at - before, 0), other_at + after]
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by key and document: what each has to be compared with, and from which byte to which.
 
+    Those compared with the first row of their key also have the key and both windows. So do further windows of the
+    first document, which is its own ``other`` there.
     A key with more rows than a task holds at a time is continued with the first row of each context.
     """
     names = ["key", "context", "doc", "window"]
@@ -126,19 +145,18 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.append(True, (np.diff(key[by_context]) != 0) | (np.diff(context[by_context]) != 0))
         firsts = np.empty(len(key), np.int64)
         firsts[by_context] = by_context[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+        first_of_key = np.maximum.accumulate(np.where(new_key, np.arange(len(key)), 0))
+        last_of_key = np.append(np.flatnonzero(new_key)[1:], len(key))[np.cumsum(new_key) - 1] - 1
+        shared = (doc[last_of_key] > doc[first_of_key]) & (np.arange(len(key)) > first_of_key)
         out = []
-        for first in (np.maximum.accumulate(np.where(new_key, np.arange(len(key)), 0)), firsts):
-            later = np.flatnonzero(doc[first] < doc)
+        for first, wanted in ((first_of_key, shared), (firsts, doc[firsts] < doc)):
+            later = np.flatnonzero(wanted)
             later = later[later >= carried]
             other = first[later]
-            mine, theirs = window[later], window[other]
-            most = (1 << _BITS) - 1
-            before = np.minimum(mine >> _BITS & most, theirs >> _BITS & most) << _UNIT
-            after = np.minimum(mine & most, theirs & most) << _UNIT
-            at, other_at = mine >> 2 * _BITS, theirs >> 2 * _BITS
-            out.append([doc[later], doc[other], np.maximum(at - before, 0), at + after, np.maximum(other_at - before, 0), other_at + after])
+            keyed = np.full(len(later), first is first_of_key)
+            out.append([doc[later], doc[other], *_stretches(window[later], window[other]), keyed, key[later], window[later], window[other]])
         columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, names=["doc", "other", "a0", "a1", "b0", "b1"]), np.unique(firsts)
+        return pa.RecordBatch.from_arrays(columns, names=["doc", "other", "a0", "a1", "b0", "b1", "keyed", "key", "window", "other_window"]), np.unique(firsts)
 
     parts, size, carried = [], 0, 0
     for batch in batches:
@@ -234,9 +252,9 @@ def shared_passages(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, i
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "end", "words", "other_id", "similarity"]
+    names = ["doc_id", "start", "end", "words", "other_id", "first_byte", "last_byte", "similarity"]
     for batch in batches:
-        ids, others, before = (np.asarray(batch.column(c)) for c in ("doc", "other", "before"))
+        ids, others, before, skipped = (np.asarray(batch.column(c)) for c in ("doc", "other", "before", "a0"))
         n, out = batch.num_rows, []
         both = pa.concat_arrays([batch.column("text"), batch.column("other_text")])
         both = both.take(pa.array(np.arange(2 * n).reshape(2, n).T.reshape(-1)))  # each text beside its other
@@ -255,20 +273,174 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if passages:
                     data = np.frombuffer(both[row + t - 1].as_buffer(), np.uint8)
                     points = np.append(0, np.cumsum((data & 0xC0) != 0x80)) + before[i]
-                    out += [(ids[i], points[start[a]], points[end[b]], b - a + SHINGLE_WORDS, others[i], s) for a, b, _, _, s in passages]
+                    out += [(ids[i], points[start[a]], points[end[b]], b - a + SHINGLE_WORDS, others[i], skipped[i] + start[a], skipped[i] + end[b], s) for a, b, _, _, s in passages]
         columns = list(zip(*out, strict=True)) or [()] * len(names)
-        kinds = [pa.int64()] * 5 + [pa.float64()]
+        kinds = [pa.int64()] * 7 + [pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _nearby_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each window, the shingles that a passage of the least length around its least one may have.
+
+    ``least`` is how many of them such a passage shares at least with a similar one. 32 bits of a shingle do, as those
+    of one key only are compared.
+    """
+    reach = np.arange(1 - _WIDTH, _WIDTH)
+    names = ["key", "doc", "window", "open", "first", "crowd", "least", "shingles"]
+    for batch in batches:
+        windows = batch.column("windows")
+        ids, ends, fields = np.asarray(batch.column("doc")), np.asarray(windows.offsets), windows.values
+        places = np.asarray(fields.field("window")) >> 2 * _BITS
+        for row, words in chunks(batch.column("text")):
+            text, at, hashed = shingles(words)
+            start = np.searchsorted(text, np.arange(words.texts + 1))
+            for t in range(words.texts):
+                part, byte = hashed[start[t] : start[t + 1]].astype(np.uint32), words.start[at[start[t] : start[t + 1]]]
+                for low in range(ends[row + t], ends[row + t + 1], _ROWS >> 7):
+                    n = min(_ROWS >> 7, ends[row + t + 1] - low)
+                    near = np.searchsorted(byte, places[low : low + n])[:, None] + reach
+                    inside = (near >= 0) & (near < len(part))
+                    found = np.sort(np.nonzero(inside)[0].astype(np.uint64) << np.uint64(32) | part[near[inside]])
+                    new = np.append(True, found[1:] != found[:-1])[: len(found)]
+                    owner = (found >> np.uint64(32)).astype(np.int64)
+                    least = np.maximum(np.ceil(_SHARED - MIN_SIMILARITY * np.bincount(owner[~new], minlength=n)), 1).astype(np.int32)
+                    offsets = np.searchsorted(owner[new], np.arange(n + 1)).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(offsets, found[new].astype(np.uint32).view(np.int32))
+                    given = [fields.field(c).slice(low, n) for c in ("key", "window", "open", "first", "crowd")]
+                    columns = [given[0], pa.array(np.full(n, ids[row + t])), *given[1:], pa.array(least), lists]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
+def _meet_by_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key: the open windows with those of earlier documents that share one of their rarest shingles."""
+
+    def joined(table: pa.Table) -> pa.RecordBatch:
+        key, doc, window, open_, first, least = (table.column(c).to_numpy() for c in ("key", "doc", "window", "open", "first", "least"))
+        lists = table.column("shingles").combine_chunks()
+        owner = np.repeat(np.arange(len(key)), np.diff(np.asarray(lists.offsets)))
+        number = np.cumsum(np.append(False, key[1:] != key[:-1])).astype(np.uint64)
+        _, shingle, n = np.unique(number[owner] << np.uint64(32) | np.asarray(lists.flatten()).view(np.uint32), return_inverse=True, return_counts=True)
+        enough = np.full(int(number[-1]) + 1, _WIDTH)
+        np.minimum.at(enough, number.astype(np.int64), least)
+        known = np.zeros(len(n), bool)
+        known[shingle[first[owner]]] = True
+        shared = n[shingle] > 1
+        needed = np.bincount(owner[shared], minlength=len(key)) - enough[number.astype(np.int64)] + 1
+        new = shared & ~known[shingle]
+        owner, shingle = owner[new], shingle[new]
+        order = np.lexsort((shingle, n[shingle], owner))
+        owner, shingle = owner[order], shingle[order]
+        rarest = np.arange(len(owner)) - np.searchsorted(owner, owner) < needed[owner]
+        owner, shingle = owner[rarest], shingle[rarest]
+        by_shingle = owner[np.argsort(shingle, kind="stable")]
+        ends = np.append(0, np.cumsum(np.bincount(shingle, minlength=len(n))))
+        starts = np.searchsorted(owner, np.arange(len(key) + 1))
+        mine, theirs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for x in np.flatnonzero(open_ & (starts[1:] > starts[:-1])).tolist():
+            met = np.unique(np.concatenate([by_shingle[ends[s] : ends[s + 1]] for s in shingle[starts[x] : starts[x + 1]].tolist()]))
+            met = met[doc[met] < doc[x]]
+            mine.append(np.full(len(met), x))
+            theirs.append(met)
+        i, j = np.concatenate(mine), np.concatenate(theirs)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[i], doc[j], window[i], window[j])], names=["doc", "other", "window", "other_window"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= _ROWS >> 6:
+            table = pa.Table.from_batches(held)
+            keys = table.column("key").to_numpy()
+            last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+            if last:
+                yield joined(table.slice(0, last).combine_chunks())
+                held, size = table.slice(last).combine_chunks().to_batches(), len(keys) - last
+    if size:
+        yield joined(pa.Table.from_batches(held).combine_chunks())
+
+
+def _window_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stretches = _stretches(np.asarray(batch.column("window")), np.asarray(batch.column("other_window")))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("other"), *map(pa.array, stretches)], names=["doc", "other", "a0", "a1", "b0", "b1"])
+
+
+def _windows_met(docs: DataFrame) -> DataFrame:
+    """What ``_meet`` finds for the windows of all texts."""
+    windows = docs.select("doc_id", "text").mapInArrow(_find_windows, "key long, context long, doc long, window long")
+    kinds = "doc long, other long, a0 long, a1 long, b0 long, b1 long, keyed boolean, key long, window long, other_window long"
+    return windows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_meet, kinds)
+
+
+def _by_document(met: DataFrame) -> DataFrame:
+    """One row for each pair of documents, with all that has to be compared."""
+    return met.where("doc <> other").groupBy("doc", "other").agg(*[F.min(c).alias(c) for c in ("a0", "b0")], *[F.max(c).alias(c) for c in ("a1", "b1")])
+
+
 def pairs_to_compare(docs: DataFrame) -> DataFrame:
     """(doc, other, a0, b0, a1, b1): each text (doc_id, text) with earlier ones that it may share a passage with.
 
-    Bytes a0 to a1 are compared with b0 to b1 of the other text.
+    Bytes a0 to a1 are compared with b0 to b1 of the other text. These are the pairs to compare first.
     """
-    windows = docs.select("doc_id", "text").mapInArrow(_find_windows, "key long, context long, doc long, window long")
-    met = windows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_meet, "doc long, other long, a0 long, a1 long, b0 long, b1 long")
-    return met.groupBy("doc", "other").agg(*[F.min(c).alias(c) for c in ("a0", "b0")], *[F.max(c).alias(c) for c in ("a1", "b1")])
+    return _by_document(_windows_met(docs))
+
+
+def open_windows(met: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc, key, window, open, first, crowd): all windows of the keys where a window without a passage met several others.
+
+    ``open`` marks the windows without one, ``first`` the one that all others of the key were compared with,
+    ``crowd`` those of keys with very many.
+    """
+    spans = found.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("first_byte", "last_byte")).alias("spans"))
+    at = F.shiftright("window", 2 * _BITS)
+    covered = F.exists("spans", lambda s: (s["first_byte"] <= at) & (at < s["last_byte"]))
+    windows = met.where("keyed").join(spans, "doc", "left").select("doc", "key", "window", "other", "other_window", (~F.coalesce(covered, F.lit(False)) & (F.col("doc") > F.col("other"))).alias("open"))
+    keys = windows.groupBy("key").agg(
+        F.min("doc").alias("lo"), F.max(F.when(F.col("open"), F.col("doc"))).alias("hi"), (F.count("*") >= _CROWD).alias("crowd"), F.first(F.struct("other", "other_window")).alias("met")
+    )
+    keys = keys.where("hi > lo")
+    firsts = keys.select(F.col("met.other").alias("doc"), "key", F.col("met.other_window").alias("window"), F.lit(False).alias("open"), F.lit(True).alias("first"), "crowd")
+    return windows.join(keys.select("key", "crowd"), "key").select("doc", "key", "window", "open", F.lit(False).alias("first"), "crowd").unionAll(firsts)
+
+
+def _meet_in_crowds(windows: DataFrame) -> DataFrame:
+    """What ``_meet_by_rarest`` finds, for keys with more windows than a task should hold."""
+    each = windows.select("key", "doc", "window", "open", "first", "least", F.explode("shingles").alias("shingle"))
+    # Windows that repeat themselves share fewer different shingles, and so do others with them.
+    shared = each.groupBy("key", "shingle").agg(F.count("*").alias("n"), F.max("first").alias("known"), F.min("least").alias("enough")).where("n > 1")
+    rarest = each.where("not first").join(shared, ["key", "shingle"]).groupBy("key", "doc", "window", "open").agg(
+        F.count("*").alias("size"), F.min("enough").alias("enough"), F.array_sort(F.collect_list(F.when(~F.col("known"), F.struct("n", "shingle")))).alias("new")
+    )
+    needed = F.slice("new", F.lit(1), F.greatest(F.col("size") - F.col("enough") + 1, F.lit(0)).cast("int"))
+    rarest = rarest.select("key", "doc", "window", "open", F.explode(needed["shingle"]).alias("shingle"))
+    theirs = rarest.select("key", "shingle", F.col("doc").alias("other"), F.col("window").alias("other_window"))
+    return rarest.where("open").join(theirs, ["key", "shingle"]).where("other < doc").select("doc", "other", "window", "other_window").distinct()
+
+
+def remaining_pairs(windows: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``pairs_to_compare`` of ``open_windows`` with all earlier documents that may share a passage there.
+
+    They share one of their rarest shingles that their key's first window lacks: of each window so many are taken
+    that what is left is too little for a passage.
+    """
+    texts = windows.groupBy("doc").agg(F.collect_list(F.struct("key", "window", "open", "first", "crowd")).alias("windows")).join(docs, F.col("doc") == docs["doc_id"])
+    kinds = "key long, doc long, window long, open boolean, first boolean, crowd boolean, least int, shingles array<int>"
+    near = scratch.keep(texts.select("doc", "text", "windows").mapInArrow(_nearby_shingles, kinds), "nearby_shingles")
+    met = near.where("not crowd").repartition("key").sortWithinPartitions("key").mapInArrow(_meet_by_rarest, "doc long, other long, window long, other_window long")
+    both = met.unionAll(_meet_in_crowds(near.where("crowd")))
+    return _by_document(both.mapInArrow(_window_stretches, "doc long, other long, a0 long, a1 long, b0 long, b1 long"))
+
+
+def _passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The passages that ``pairs_to_compare`` share, with their place in code points and in bytes."""
+
+    def cut(first: str, last: str):
+        return F.substring(F.col("text").cast("binary"), F.col(first).cast("int") + 1, (F.col(last) - F.col(first)).cast("int")).cast("string")
+
+    earlier = pairs.join(docs, pairs["other"] == docs["doc_id"]).select("doc", "other", "a0", "a1", cut("b0", "b1").alias("other_text"))
+    skipped = F.length(F.substring(F.col("text").cast("binary"), F.lit(1), F.col("a0").cast("int")).cast("string")).cast("long")
+    both = earlier.join(docs, earlier["doc"] == docs["doc_id"]).select("doc", "other", "a0", skipped.alias("before"), cut("a0", "a1").alias("text"), "other_text")
+    return both.mapInArrow(_verify, "doc_id long, start long, end long, words long, other_id long, first_byte long, last_byte long, similarity double")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -284,15 +456,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "repeated_passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    pairs = scratch.keep(pairs_to_compare(docs), "pairs")
-
-    def cut(first: str, last: str):
-        return F.substring(F.col("text").cast("binary"), F.col(first).cast("int") + 1, (F.col(last) - F.col(first)).cast("int")).cast("string")
-
-    earlier = pairs.join(docs, pairs["other"] == docs["doc_id"]).select("doc", "other", "a0", "a1", cut("b0", "b1").alias("other_text"))
-    skipped = F.length(F.substring(F.col("text").cast("binary"), F.lit(1), F.col("a0").cast("int")).cast("string")).cast("long")
-    both = earlier.join(docs, earlier["doc"] == docs["doc_id"]).select("doc", "other", skipped.alias("before"), cut("a0", "a1").alias("text"), "other_text")
-    return both.mapInArrow(_verify, "doc_id long, start long, end long, words long, other_id long, similarity double")
+    met = scratch.keep(_windows_met(docs), "met")
+    found = scratch.keep(_passages(_by_document(met), docs), "found")
+    windows = scratch.keep(open_windows(met, found), "open")
+    columns = ["doc_id", "start", "end", "words", "other_id", "similarity"]
+    if windows.isEmpty():
+        return found.select(columns)
+    pairs = scratch.keep(remaining_pairs(windows, docs, scratch), "remaining_pairs")
+    more = _passages(pairs, docs).join(found, ["doc_id", "start", "end", "other_id"], "left_anti")
+    return found.select(columns).unionAll(more.select(columns))
 
 
 def _free_name(df: DataFrame, name: str) -> str:

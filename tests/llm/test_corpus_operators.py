@@ -171,6 +171,30 @@ def test_a_common_phrase_costs_a_few_comparisons_a_document(spark):
     assert repeated_passages.repeated_passages(docs).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_passages_around_a_phrase_that_earlier_documents_have(spark, monkeypatch, crowd):
+    """The first documents have forty of a passage's fifty words, too few for a passage."""
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
+    passages = [prose(9000 + i, 50) for i in range(30)]
+    rows = [(2 * i + k, f"{prose(9100 + 2 * i + k, 60)} {' '.join(p.split()[5:45])} {prose(9200 + 2 * i + k, 60)}") for i, p in enumerate(passages) for k in (0, 1)]
+    rows += [(100 + 2 * i + k, f"{prose(9300 + 2 * i + k, 60)} {p} {prose(9400 + 2 * i + k, 60)}") for i, p in enumerate(passages) for k in (0, 1)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["other_id"], r["words"]) for r in found) == [(101 + 2 * i, 100 + 2 * i, 50) for i in range(30)]
+
+
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_documents_with_only_a_common_phrase_are_not_compared_again(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
+    phrase = prose(900, 35)
+    docs = spark.createDataFrame([(i, f"{prose(901 + i, 80)} {phrase} {prose(2000 + i, 80)}") for i in range(200)], "doc_id long, text string")
+    scratch = Scratch(spark, "test")
+    met = scratch.keep(repeated_passages._windows_met(docs), "met")
+    nothing = repeated_passages._passages(repeated_passages._by_document(met), docs)
+    windows = scratch.keep(repeated_passages.open_windows(met, nothing), "open")
+    assert windows.where("open").select("doc").distinct().count() > 190
+    assert repeated_passages.remaining_pairs(windows, docs, scratch).count() == 0
+
+
 def test_windows_of_one_key_are_compared_in_parts(spark, monkeypatch):
     rows = np.array([[1] * 9 + [2] * 2, [5, 6, 5, 6, 7, 7, 5, 6, 8, 5, 5], range(11), [0] * 11])
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, i : i + 2]], names=["key", "context", "doc", "window"]) for i in range(0, 11, 2)]
