@@ -1,8 +1,9 @@
 """Words and word shingles of whole Arrow columns, hashed with numpy.
 
 A word is a run of ASCII letters and digits or of any non-ASCII characters; ASCII capitals count as
-small letters, and everything else separates words. Texts are taken a few megabytes at a time, so
-memory follows the longest single text rather than the batch.
+small letters, and everything else separates words. Texts are taken half a megabyte at a time: hashing needs some
+fifty times their size, and a machine runs several tasks at once. So memory follows the longest single text
+rather than the batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -56,7 +57,9 @@ def chunks(column: pa.Array | pa.ChunkedArray, prefix_bytes: tuple[int, ...] = (
     """The words of a string column, as (row of the first text, words). Nulls count as empty texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     raw = column.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)

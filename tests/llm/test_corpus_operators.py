@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklake.llm import benchmark_overlap, chat, main_text, near_duplicates, packing, paragraph_sketch, repeated_passages, toxicity, url_rules, warc
 from clicklake.llm.scratch import Scratch
-from clicklake.llm.words import mix
+from clicklake.llm.words import chunks, mix
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -236,6 +237,16 @@ def test_benchmark_items_in_long_documents(spark, docs, nothing):
     assert benchmark_overlap.benchmark_overlaps(nothing, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_hashing_a_batch_of_words_takes_little_memory():
+    texts = pa.array([prose(i, 1000) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        assert sum(words.texts for _, words in chunks(texts, toxicity.BEGINNINGS)) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_on_held_out_documents(spark, nothing):
     # Made-up insults mark every third document.
     rows = [(i, prose(i, 40) + (" grobnik vilefant grobnikel" if i % 3 == 0 else "")) for i in range(300)] + [(1000, None), (1001, "")]
