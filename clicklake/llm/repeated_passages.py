@@ -10,10 +10,12 @@
    and to the first with which it has twenty words in common. A phrase that very many documents share so costs
    two comparisons for each of them, even if none has more in common with the first.
 3. Verification: of each pair of documents, the joined stretches are compared shingle by shingle.
-4. The rest: a window in which no passage was found may share one with any other document that it meets. Two windows
-   that share a passage have most of its shingles around the least one in common, so they also share one of the rarest
-   of these. By those, such windows are joined to all earlier documents. What the first document has, too, doesn't
-   count: if two windows share nothing else, comparing with the first one was enough.
+4. The rest: a window in which no passage was found may share one with any other document that it meets. Two
+   windows that share a passage have most of its shingles around the least one in common, so they also share one of the
+   rarest of these. By those, such windows meet all earlier documents. What the first document has, too, doesn't
+   count: if two windows share nothing else, comparing with the first one was enough. Of documents that surely have a
+   passage there, the first and the most similar one are enough, too: a family of similar texts doesn't cost a
+   comparison for each pair.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _NEAR, _FAR = (5,), (10, 15)
 #: Shingles that a passage of the least length shares at least with a similar one.
 _SHARED = MIN_SIMILARITY * _WIDTH
+#: Shingles of the longest passage that is similar to one of the least length.
+_LONGEST = int(_WIDTH / MIN_SIMILARITY)
 #: Windows with one key up to which a single task joins them by their rarest shingles.
 _CROWD = 4096
 #: Rows that a task holds at a time.
@@ -280,13 +284,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _nearby_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each window, the shingles that a passage of the least length around its least one may have.
+    """For each window, the shingles that a passage of the least length around its least one may have, in order.
 
-    ``least`` is how many of them such a passage shares at least with a similar one. 32 bits of a shingle do, as those
-    of one key only are compared.
+    ``before`` of them precede the least one, and ``least`` is how many different ones such a passage shares at least
+    with a similar one. 32 bits of a shingle do, as those of one key only are compared.
     """
     reach = np.arange(1 - _WIDTH, _WIDTH)
-    names = ["key", "doc", "window", "open", "first", "crowd", "least", "shingles"]
+    names = ["key", "doc", "window", "open", "first", "crowd", "before", "least", "shingles"]
     for batch in batches:
         windows = batch.column("windows")
         ids, ends, fields = np.asarray(batch.column("doc")), np.asarray(windows.offsets), windows.values
@@ -301,31 +305,62 @@ def _nearby_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     near = np.searchsorted(byte, places[low : low + n])[:, None] + reach
                     inside = (near >= 0) & (near < len(part))
                     found = np.sort(np.nonzero(inside)[0].astype(np.uint64) << np.uint64(32) | part[near[inside]])
-                    new = np.append(True, found[1:] != found[:-1])[: len(found)]
-                    owner = (found >> np.uint64(32)).astype(np.int64)
-                    least = np.maximum(np.ceil(_SHARED - MIN_SIMILARITY * np.bincount(owner[~new], minlength=n)), 1).astype(np.int32)
-                    offsets = np.searchsorted(owner[new], np.arange(n + 1)).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(offsets, found[new].astype(np.uint32).view(np.int32))
+                    again = (found[1:][found[1:] == found[:-1]] >> np.uint64(32)).astype(np.int64)
+                    least = np.maximum(np.ceil(_SHARED - MIN_SIMILARITY * np.bincount(again, minlength=n)), 1).astype(np.int32)
+                    offsets = np.append(0, np.cumsum(inside.sum(axis=1))).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(offsets, part[near[inside]].view(np.int32))
+                    before = inside[:, : _WIDTH - 1].sum(axis=1).astype(np.int32)
                     given = [fields.field(c).slice(low, n) for c in ("key", "window", "open", "first", "crowd")]
-                    columns = [given[0], pa.array(np.full(n, ids[row + t])), *given[1:], pa.array(least), lists]
+                    columns = [given[0], pa.array(np.full(n, ids[row + t])), *given[1:], pa.array(before), pa.array(least), lists]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def _meet_by_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by key: the open windows with those of earlier documents that share one of their rarest shingles."""
+def _side_by_side(lists: pa.ListArray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of ``_nearby_shingles``, one row a window with the least ones below each other, and where there are any."""
+    ends = np.asarray(lists.offsets)
+    row = np.repeat(np.arange(len(before)), np.diff(ends))
+    place = np.arange(len(row)) - (ends[:-1] - ends[0])[row] + (_WIDTH - 1 - before)[row]
+    near, inside = np.zeros((len(before), 2 * _WIDTH - 1), np.uint32), np.zeros((len(before), 2 * _WIDTH - 1), bool)
+    near[row, place], inside[row, place] = np.asarray(lists.flatten()).view(np.uint32), True
+    return near, inside
+
+
+def _sure(least: np.ndarray) -> np.ndarray:
+    """How many shingles in the same places make two passages of the least length similar, whatever repeats itself."""
+    different = _WIDTH - np.where(least < _SHARED, (_SHARED - least + 1) / MIN_SIMILARITY, 0)
+    return _WIDTH - different * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
+
+
+def _most(hits: np.ndarray, width: int) -> np.ndarray:
+    """The most hits in ``width`` places in a row, for each row."""
+    sums = np.zeros((len(hits), hits.shape[1] + 1), np.int16)
+    np.cumsum(hits, axis=1, out=sums[:, 1:])
+    return (sums[:, width:] - sums[:, :-width]).max(axis=1)
+
+
+def _meet_by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key and document: the open windows with those of earlier documents that may share a passage.
+
+    Where some surely do, word by word but for a few changed ones, the first and the most similar one are enough.
+    """
 
     def joined(table: pa.Table) -> pa.RecordBatch:
-        key, doc, window, open_, first, least = (table.column(c).to_numpy() for c in ("key", "doc", "window", "open", "first", "least"))
-        lists = table.column("shingles").combine_chunks()
-        owner = np.repeat(np.arange(len(key)), np.diff(np.asarray(lists.offsets)))
-        number = np.cumsum(np.append(False, key[1:] != key[:-1])).astype(np.uint64)
-        _, shingle, n = np.unique(number[owner] << np.uint64(32) | np.asarray(lists.flatten()).view(np.uint32), return_inverse=True, return_counts=True)
+        key, doc, window, open_, first, before, least = (table.column(c).to_numpy() for c in ("key", "doc", "window", "open", "first", "before", "least"))
+        near, inside = _side_by_side(table.column("shingles").combine_chunks(), before)
+        number = np.cumsum(np.append(False, key[1:] != key[:-1]))
+        owner, place = np.nonzero(inside)
+        _, shingle = np.unique(number[owner].astype(np.uint64) << np.uint64(32) | near[owner, place], return_inverse=True)
+        ids = np.full(near.shape, shingle.max() + 1)
+        ids[owner, place] = shingle
+        once = np.unique(owner << 32 | shingle)
+        owner, shingle = once >> 32, once & 0xFFFFFFFF
+        n = np.bincount(shingle)
         enough = np.full(int(number[-1]) + 1, _WIDTH)
-        np.minimum.at(enough, number.astype(np.int64), least)
+        np.minimum.at(enough, number, least)
         known = np.zeros(len(n), bool)
         known[shingle[first[owner]]] = True
         shared = n[shingle] > 1
-        needed = np.bincount(owner[shared], minlength=len(key)) - enough[number.astype(np.int64)] + 1
+        needed = np.bincount(owner[shared], minlength=len(key)) - enough[number] + 1
         new = shared & ~known[shingle]
         owner, shingle = owner[new], shingle[new]
         order = np.lexsort((shingle, n[shingle], owner))
@@ -335,10 +370,20 @@ def _meet_by_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         by_shingle = owner[np.argsort(shingle, kind="stable")]
         ends = np.append(0, np.cumsum(np.bincount(shingle, minlength=len(n))))
         starts = np.searchsorted(owner, np.arange(len(key) + 1))
+        has, sure_from = np.zeros(len(n) + 1, bool), _sure(least)
         mine, theirs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for x in np.flatnonzero(open_ & (starts[1:] > starts[:-1])).tolist():
             met = np.unique(np.concatenate([by_shingle[ends[s] : ends[s + 1]] for s in shingle[starts[x] : starts[x + 1]].tolist()]))
             met = met[doc[met] < doc[x]]
+            if not len(met):
+                continue
+            has[ids[x][inside[x]]] = True
+            met = met[_most(has[ids[met]], _LONGEST) >= least[x]]
+            has[ids[x]] = False
+            same = (ids[met] == ids[x]) & inside[x]
+            sure = np.flatnonzero(_most(same, _WIDTH) >= sure_from[x])
+            if len(sure):
+                met = met[np.unique([sure[0], sure[np.argmax(same[sure].sum(axis=1))]])]
             mine.append(np.full(len(met), x))
             theirs.append(met)
         i, j = np.concatenate(mine), np.concatenate(theirs)
@@ -403,9 +448,19 @@ def open_windows(met: DataFrame, found: DataFrame) -> DataFrame:
     return windows.join(keys.select("key", "crowd"), "key").select("doc", "key", "window", "open", F.lit(False).alias("first"), "crowd").unionAll(firsts)
 
 
-def _meet_in_crowds(windows: DataFrame) -> DataFrame:
-    """What ``_meet_by_rarest`` finds, for keys with more windows than a task should hold."""
-    each = windows.select("key", "doc", "window", "open", "first", "least", F.explode("shingles").alias("shingle"))
+def _mark_sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether two windows surely share a passage, word by word but for a few changed ones, and how much is the same."""
+    for batch in batches:
+        (x, inside), (y, also) = (_side_by_side(batch.column(c), np.asarray(batch.column(b))) for c, b in (("shingles", "before"), ("other_shingles", "other_before")))
+        same = (x == y) & inside & also
+        sure = _most(same, _WIDTH) >= _sure(np.asarray(batch.column("least")))
+        names = ["doc", "other", "window", "other_window"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(sure), pa.array(same.sum(axis=1))], names=[*names, "sure", "same"])
+
+
+def _meet_in_crowds(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """What ``_meet_by_shingles`` finds, for keys with more windows than a task should hold."""
+    each = windows.select("key", "doc", "window", "open", "first", "least", F.explode(F.array_distinct("shingles")).alias("shingle"))
     # Windows that repeat themselves share fewer different shingles, and so do others with them.
     shared = each.groupBy("key", "shingle").agg(F.count("*").alias("n"), F.max("first").alias("known"), F.min("least").alias("enough")).where("n > 1")
     rarest = each.where("not first").join(shared, ["key", "shingle"]).groupBy("key", "doc", "window", "open").agg(
@@ -414,20 +469,32 @@ def _meet_in_crowds(windows: DataFrame) -> DataFrame:
     needed = F.slice("new", F.lit(1), F.greatest(F.col("size") - F.col("enough") + 1, F.lit(0)).cast("int"))
     rarest = rarest.select("key", "doc", "window", "open", F.explode(needed["shingle"]).alias("shingle"))
     theirs = rarest.select("key", "shingle", F.col("doc").alias("other"), F.col("window").alias("other_window"))
-    return rarest.where("open").join(theirs, ["key", "shingle"]).where("other < doc").select("doc", "other", "window", "other_window").distinct()
+    met = rarest.where("open").join(theirs, ["key", "shingle"]).where("other < doc").select("key", "doc", "other", "window", "other_window").distinct()
+
+    lists = windows.where("not first").select("key", "doc", "window", "before", "least", "shingles").dropDuplicates(["key", "doc", "window"])
+    others = lists.select("key", F.col("doc").alias("other"), F.col("window").alias("other_window"), F.col("before").alias("other_before"), F.col("shingles").alias("other_shingles"))
+    alike = met.join(lists, ["key", "doc", "window"]).join(others, ["key", "other", "other_window"]).where(F.size(F.array_intersect("shingles", "other_shingles")) >= F.col("least"))
+    alike = alike.select("doc", "other", "window", "other_window", "least", "before", "shingles", "other_before", "other_shingles")
+    compared = scratch.keep(alike.mapInArrow(_mark_sure, "doc long, other long, window long, other_window long, sure boolean, same long"), "crowds")
+    other = F.struct("other", "other_window")
+    sure = compared.where("sure").groupBy("doc", "window").agg(F.array_distinct(F.array(F.min(other), F.max_by(other, F.struct("same", -F.col("other"))))).alias("met"))
+    rest = compared.join(sure, ["doc", "window"], "left_anti")
+    columns = ["doc", "other", "window", "other_window"]
+    return sure.select("doc", "window", F.explode("met").alias("met")).select("doc", "met.other", "window", "met.other_window").unionAll(rest.select(columns))
 
 
 def remaining_pairs(windows: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``pairs_to_compare`` of ``open_windows`` with all earlier documents that may share a passage there.
+    """``pairs_to_compare`` of ``open_windows`` with the earlier documents that may share a passage there.
 
     They share one of their rarest shingles that their key's first window lacks: of each window so many are taken
-    that what is left is too little for a passage.
+    that what is left is too little for a passage. Of documents that surely share one, only the first and the
+    most similar are returned.
     """
     texts = windows.groupBy("doc").agg(F.collect_list(F.struct("key", "window", "open", "first", "crowd")).alias("windows")).join(docs, F.col("doc") == docs["doc_id"])
-    kinds = "key long, doc long, window long, open boolean, first boolean, crowd boolean, least int, shingles array<int>"
+    kinds = "key long, doc long, window long, open boolean, first boolean, crowd boolean, before int, least int, shingles array<int>"
     near = scratch.keep(texts.select("doc", "text", "windows").mapInArrow(_nearby_shingles, kinds), "nearby_shingles")
-    met = near.where("not crowd").repartition("key").sortWithinPartitions("key").mapInArrow(_meet_by_rarest, "doc long, other long, window long, other_window long")
-    both = met.unionAll(_meet_in_crowds(near.where("crowd")))
+    met = near.where("not crowd").repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_meet_by_shingles, "doc long, other long, window long, other_window long")
+    both = met.unionAll(_meet_in_crowds(near.where("crowd"), scratch))
     return _by_document(both.mapInArrow(_window_stretches, "doc long, other long, a0 long, a1 long, b0 long, b1 long"))
 
 

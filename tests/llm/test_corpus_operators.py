@@ -196,6 +196,23 @@ def test_documents_with_only_a_common_phrase_are_not_compared_again(spark, monke
     assert repeated_passages.remaining_pairs(windows, docs, scratch).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_a_family_with_one_passage_costs_a_comparison_a_document(spark, monkeypatch, crowd):
+    """The first document has only a phrase of the passage, so comparing with it finds nothing."""
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
+    passage = prose(9500, 60)
+    rows = [(0, f"{prose(9501, 60)} {' '.join(passage.split()[15:45])} {prose(9502, 60)}")]
+    rows += [(i, f"{prose(9600 + i, 60)} {passage} {prose(9700 + i, 60)}") for i in range(1, 41)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scratch = Scratch(spark, "test")
+    met = scratch.keep(repeated_passages._windows_met(docs), "met")
+    found = repeated_passages._passages(repeated_passages._by_document(met), docs)
+    windows = scratch.keep(repeated_passages.open_windows(met, found.limit(0)), "open")
+    pairs = repeated_passages.remaining_pairs(windows, docs, scratch).collect()
+    assert {r["doc"] for r in pairs} == set(range(2, 41))
+    assert len(pairs) <= 2 * 40
+
+
 def test_windows_of_one_key_are_compared_in_parts(spark, monkeypatch):
     rows = np.array([[1] * 9 + [2] * 2, [5, 6, 5, 6, 7, 7, 5, 6, 8, 5, 5], range(11), [0] * 11])
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, i : i + 2]], names=["key", "context", "doc", "window"]) for i in range(0, 11, 2)]
