@@ -15,7 +15,8 @@
    rarest of these. By those, such windows meet all earlier documents. What the first document has, too, doesn't
    count: if two windows share nothing else, comparing with the first one was enough. Of documents that surely have a
    passage there, the first and the most similar one are enough, too: a family of similar texts doesn't cost a
-   comparison for each pair.
+   comparison for each pair. Where words repeat themselves, a passage has few different shingles, so it's counted how
+   many it has at least: one word that is repeated in many texts doesn't make them alike.
 """
 
 from __future__ import annotations
@@ -283,6 +284,45 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _places_before(near: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """For each shingle of a window, one row a window, the place where it stood the last time before, or -1."""
+    row, place = np.nonzero(inside)
+    keyed = row.astype(np.uint64) << np.uint64(32) | near[inside]
+    order = np.argsort(keyed, kind="stable")
+    again = np.flatnonzero(keyed[order[1:]] == keyed[order[:-1]])
+    last = np.full(near.shape, -1)
+    last[row[order[again + 1]], place[order[again + 1]]] = place[order[again]]
+    return last
+
+
+def _different(hits: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How many different hits each passage of the least length around a window's least shingle has, by where it starts."""
+    row, place = np.nonzero(hits)
+    # A shingle is a new one for passages that start after the last such shingle, and not after this one.
+    start, stop = (np.minimum(at, _WIDTH) + row * (_WIDTH + 1) for at in (np.maximum(last[row, place], place - _WIDTH) + 1, place + 1))
+    n = len(hits) * (_WIDTH + 1)
+    return np.cumsum((np.bincount(start, minlength=n) - np.bincount(stop, minlength=n)).reshape(-1, _WIDTH + 1), axis=1)[:, :_WIDTH]
+
+
+def _whole(inside: np.ndarray) -> np.ndarray:
+    """Which of the passages in ``_different`` lie inside the text."""
+    return inside[:, :_WIDTH] & inside[:, _WIDTH - 1 :]
+
+
+def _may_share(x: np.ndarray, inside: np.ndarray, y: np.ndarray, also: np.ndarray, enough: np.ndarray) -> np.ndarray:
+    """Whether one of two windows has a passage of which the other has enough different shingles, for each row.
+
+    ``enough`` is the ``least`` of both windows, the greater one.
+    """
+    row = np.arange(len(x), dtype=np.uint64)[:, None] << np.uint64(32)
+    found = np.zeros(len(x), bool)
+    for a, here, b, there in ((x, inside, y, also), (y, also, x, inside)):
+        last = _places_before(a, here)
+        shared = _different(here & np.isin(row | a, (row | b)[there]), last)
+        found |= (_whole(here) & (shared >= np.maximum(MIN_SIMILARITY * _different(here, last), enough[:, None]))).any(axis=1)
+    return found
+
+
 def _nearby_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each window, the shingles that a passage of the least length around its least one may have, in order.
 
@@ -304,11 +344,12 @@ def _nearby_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     n = min(_ROWS >> 7, ends[row + t + 1] - low)
                     near = np.searchsorted(byte, places[low : low + n])[:, None] + reach
                     inside = (near >= 0) & (near < len(part))
-                    found = np.sort(np.nonzero(inside)[0].astype(np.uint64) << np.uint64(32) | part[near[inside]])
-                    again = (found[1:][found[1:] == found[:-1]] >> np.uint64(32)).astype(np.int64)
-                    least = np.maximum(np.ceil(_SHARED - MIN_SIMILARITY * np.bincount(again, minlength=n)), 1).astype(np.int32)
+                    values = np.zeros(near.shape, np.uint32)
+                    values[inside] = part[near[inside]]
+                    different = np.where(_whole(inside), _different(inside, _places_before(values, inside)), _WIDTH).min(axis=1)
+                    least = np.ceil(MIN_SIMILARITY * different).astype(np.int32)
                     offsets = np.append(0, np.cumsum(inside.sum(axis=1))).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(offsets, part[near[inside]].view(np.int32))
+                    lists = pa.ListArray.from_arrays(offsets, values[inside].view(np.int32))
                     before = inside[:, : _WIDTH - 1].sum(axis=1).astype(np.int32)
                     given = [fields.field(c).slice(low, n) for c in ("key", "window", "open", "first", "crowd")]
                     columns = [given[0], pa.array(np.full(n, ids[row + t])), *given[1:], pa.array(before), pa.array(least), lists]
@@ -352,15 +393,15 @@ def _meet_by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         _, shingle = np.unique(number[owner].astype(np.uint64) << np.uint64(32) | near[owner, place], return_inverse=True)
         ids = np.full(near.shape, shingle.max() + 1)
         ids[owner, place] = shingle
-        once = np.unique(owner << 32 | shingle)
-        owner, shingle = once >> 32, once & 0xFFFFFFFF
+        _, once = np.unique(owner << 32 | shingle, return_index=True)
+        once_each = np.zeros(near.shape, bool)
+        once_each[owner[once], place[once]] = True
+        owner, shingle = owner[once], shingle[once]
         n = np.bincount(shingle)
-        enough = np.full(int(number[-1]) + 1, _WIDTH)
-        np.minimum.at(enough, number, least)
         known = np.zeros(len(n), bool)
         known[shingle[first[owner]]] = True
         shared = n[shingle] > 1
-        needed = np.bincount(owner[shared], minlength=len(key)) - enough[number] + 1
+        needed = np.bincount(owner[shared], minlength=len(key)) - least + 1
         new = shared & ~known[shingle]
         owner, shingle = owner[new], shingle[new]
         order = np.lexsort((shingle, n[shingle], owner))
@@ -378,7 +419,10 @@ def _meet_by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if not len(met):
                 continue
             has[ids[x][inside[x]]] = True
-            met = met[_most(has[ids[met]], _LONGEST) >= least[x]]
+            hits, enough = has[ids[met]], np.maximum(least[met], least[x])
+            met = met[((hits & once_each[met]).sum(axis=1) >= enough) & (_most(hits, _LONGEST) >= enough)]
+            mine_too = (np.broadcast_to(of[x], (len(met), of.shape[1])) for of in (near, inside))
+            met = met[_may_share(*mine_too, near[met], inside[met], np.maximum(least[met], least[x]))]
             has[ids[x]] = False
             same = (ids[met] == ids[x]) & inside[x]
             sure = np.flatnonzero(_most(same, _WIDTH) >= sure_from[x])
@@ -452,29 +496,30 @@ def _mark_sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether two windows surely share a passage, word by word but for a few changed ones, and how much is the same."""
     for batch in batches:
         (x, inside), (y, also) = (_side_by_side(batch.column(c), np.asarray(batch.column(b))) for c, b in (("shingles", "before"), ("other_shingles", "other_before")))
+        alike = _may_share(x, inside, y, also, np.maximum(*(np.asarray(batch.column(c)) for c in ("least", "other_least"))))
         same = (x == y) & inside & also
         sure = _most(same, _WIDTH) >= _sure(np.asarray(batch.column("least")))
         names = ["doc", "other", "window", "other_window"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(sure), pa.array(same.sum(axis=1))], names=[*names, "sure", "same"])
+        marked = pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(sure), pa.array(same.sum(axis=1))], names=[*names, "sure", "same"])
+        yield marked.filter(pa.array(alike))
 
 
 def _meet_in_crowds(windows: DataFrame, scratch: Scratch) -> DataFrame:
     """What ``_meet_by_shingles`` finds, for keys with more windows than a task should hold."""
     each = windows.select("key", "doc", "window", "open", "first", "least", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    # Windows that repeat themselves share fewer different shingles, and so do others with them.
-    shared = each.groupBy("key", "shingle").agg(F.count("*").alias("n"), F.max("first").alias("known"), F.min("least").alias("enough")).where("n > 1")
+    shared = each.groupBy("key", "shingle").agg(F.count("*").alias("n"), F.max("first").alias("known")).where("n > 1")
     rarest = each.where("not first").join(shared, ["key", "shingle"]).groupBy("key", "doc", "window", "open").agg(
-        F.count("*").alias("size"), F.min("enough").alias("enough"), F.array_sort(F.collect_list(F.when(~F.col("known"), F.struct("n", "shingle")))).alias("new")
+        F.count("*").alias("size"), F.min("least").alias("least"), F.array_sort(F.collect_list(F.when(~F.col("known"), F.struct("n", "shingle")))).alias("new")
     )
-    needed = F.slice("new", F.lit(1), F.greatest(F.col("size") - F.col("enough") + 1, F.lit(0)).cast("int"))
+    needed = F.slice("new", F.lit(1), F.greatest(F.col("size") - F.col("least") + 1, F.lit(0)).cast("int"))
     rarest = rarest.select("key", "doc", "window", "open", F.explode(needed["shingle"]).alias("shingle"))
     theirs = rarest.select("key", "shingle", F.col("doc").alias("other"), F.col("window").alias("other_window"))
     met = rarest.where("open").join(theirs, ["key", "shingle"]).where("other < doc").select("key", "doc", "other", "window", "other_window").distinct()
 
     lists = windows.where("not first").select("key", "doc", "window", "before", "least", "shingles").dropDuplicates(["key", "doc", "window"])
-    others = lists.select("key", F.col("doc").alias("other"), F.col("window").alias("other_window"), F.col("before").alias("other_before"), F.col("shingles").alias("other_shingles"))
-    alike = met.join(lists, ["key", "doc", "window"]).join(others, ["key", "other", "other_window"]).where(F.size(F.array_intersect("shingles", "other_shingles")) >= F.col("least"))
-    alike = alike.select("doc", "other", "window", "other_window", "least", "before", "shingles", "other_before", "other_shingles")
+    others = lists.select("key", F.col("doc").alias("other"), F.col("window").alias("other_window"), F.col("least").alias("other_least"), F.col("before").alias("other_before"), F.col("shingles").alias("other_shingles"))
+    alike = met.join(lists, ["key", "doc", "window"]).join(others, ["key", "other", "other_window"]).where(F.size(F.array_intersect("shingles", "other_shingles")) >= F.greatest("least", "other_least"))
+    alike = alike.select("doc", "other", "window", "other_window", "least", "other_least", "before", "shingles", "other_before", "other_shingles")
     compared = scratch.keep(alike.mapInArrow(_mark_sure, "doc long, other long, window long, other_window long, sure boolean, same long"), "crowds")
     other = F.struct("other", "other_window")
     sure = compared.where("sure").groupBy("doc", "window").agg(F.array_distinct(F.array(F.min(other), F.max_by(other, F.struct("same", -F.col("other"))))).alias("met"))

@@ -213,6 +213,32 @@ def test_a_family_with_one_passage_costs_a_comparison_a_document(spark, monkeypa
     assert len(pairs) <= 2 * 40
 
 
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_texts_that_repeat_one_common_word_are_not_all_compared(spark, monkeypatch, crowd):
+    """Each made-up text says every word 25 times; only one of the words is in the others, too."""
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
+    rows = [(i, " ".join(" ".join([w] * 25) for w in (f"a{i}", f"b{i}", "the", f"c{i}", f"d{i}"))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scratch = Scratch(spark, "test")
+    met = scratch.keep(repeated_passages._windows_met(docs), "met")
+    # Without the first text's windows, no shingle counts as compared already.
+    windows = scratch.keep(repeated_passages.open_windows(met, repeated_passages._passages(repeated_passages._by_document(met), docs)), "open")
+    windows = windows.where("not first")
+    assert windows.where("open").select("doc").distinct().count() > 30
+    assert repeated_passages.remaining_pairs(windows, docs, scratch).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_a_passage_of_repeated_words_is_found_behind_a_phrase_of_it(spark, monkeypatch, crowd):
+    """The first made-up text has only some words of the passage, so the others are compared with each other."""
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
+    passage = " ".join(" ".join([w] * 12) for w in ("one", "two", "three", "four", "five", "six"))
+    rows = [(0, f"{prose(9801, 60)} {' '.join(passage.split()[20:50])} {prose(9802, 60)}")]
+    rows += [(i, f"{prose(9810 + i, 60)} {passage} {prose(9820 + i, 60)}") for i in (1, 2)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(2, 1)}
+
+
 def test_windows_of_one_key_are_compared_in_parts(spark, monkeypatch):
     rows = np.array([[1] * 9 + [2] * 2, [5, 6, 5, 6, 7, 7, 5, 6, 8, 5, 5], range(11), [0] * 11])
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, i : i + 2]], names=["key", "context", "doc", "window"]) for i in range(0, 11, 2)]
